@@ -90,6 +90,16 @@ def histogram_bin(p, lo: float, hi: float, bins: int) -> Column:
     return F.when(p == F.lit(hi), F.lit(bins - 1)).when((p >= lo) & (p < hi), F.least(b, F.lit(bins - 1)))
 
 
+def spread(frames: DataFrame, *cols: str) -> DataFrame:
+    """Hash-spread a small per-frame table over all cores before it is expanded to grid cells.
+
+    The frame table is tiny (one row per frame), so adaptive execution would otherwise leave it
+    in one partition and a single task would generate every dense row. An explicit partition
+    count is kept as given by adaptive execution."""
+    n = max(1, frames.sparkSession.sparkContext.defaultParallelism * 2)
+    return frames.repartition(n, *cols)
+
+
 def frame_spine(dates: DataFrame, window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """Every (date, frame) of the given dates."""
     return dates.select("date", F.explode(F.sequence(F.lit(0), F.lit(window.count - 1))).alias("frame"))
@@ -103,7 +113,7 @@ def densify(counts: DataFrame, spine: DataFrame, ny: int, nx: int, value: str =
     per_frame = counts.groupBy("date", "frame").agg(
         F.map_from_entries(F.collect_list(F.struct((F.col("iy") * nx + F.col("ix")).cast("int"), F.col(value)))).alias("_cells")
     )
-    full = spine.join(per_frame, ["date", "frame"], "left")
+    full = spread(spine.join(per_frame, ["date", "frame"], "left"), "date", "frame")
     full = full.select("date", "frame", "_cells", F.explode(F.sequence(F.lit(0), F.lit(ny * nx - 1))).alias("_cell"))
     return full.select(
         "date",
@@ -267,7 +277,7 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k: in
     )
 
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
-    empty = spine.join(full, ["day", "frame"], "left_anti")
+    empty = spread(spine.join(full, ["day", "frame"], "left_anti"), "day", "frame")
     axis = F.sequence(F.lit(0), F.lit(resolution - 1))
     zeros = (empty.select("day", "frame", F.explode(axis).alias("iy"))
              .select(F.date_from_unix_date("day").alias("date"), "frame", "iy", F.explode(axis).alias("ix"),
