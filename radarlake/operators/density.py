@@ -202,82 +202,200 @@ def histogram_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, bins: int =
 
 # ---------------------------------------------------------------------------------------------
 # k-nearest-neighbour density surfaces
+#
+# The value of a node is 1 / (sum of the distances to its k nearest points of the frame). One task
+# handles one frame, or one chunk of a frame: the points of a frame are split by a hash of their
+# row key into ceil(n / CHUNK_POINTS) chunks, so no task holds more than about CHUNK_POINTS
+# points however many a frame has. "The k smallest distances" is an associative aggregate: a
+# chunk returns the k smallest per node, and these partial lists are merged MERGE_FANOUT at a
+# time until one list per node is left. Inside a task the candidates of each node are pruned
+# with a grid of point counts, so a task's work follows the local density, not nodes x points.
+
+# Points of one frame handled by one task.
+CHUNK_POINTS = 200_000
+# Partial k-nearest lists merged by one task per merge level.
+MERGE_FANOUT = 32
+# Node x point distances held in memory at once inside a task.
+_MAX_PAIRS = 1_000_000
+# Up to this many node x point pairs a frame is computed by brute force, without the pruning grid.
+_BRUTE_FORCE_PAIRS = 64_000_000
+
+KNN_PART_SCHEMA = "day int, frame int, chunk int, iy int, vals array<double>"
+
+
+def _smallest_pairwise(node_x: np.ndarray, node_y: np.ndarray, xs: np.ndarray, ys: np.ndarray, k: int) -> np.ndarray:
+    """(nodes, k): the k smallest Euclidean distances from each node to the points, ascending,
+    padded with +inf where there are fewer than k points."""
+    out = np.full((node_x.shape[0], k), np.inf)
+    kk = min(k, xs.shape[0])
+    if kk == 0:
+        return out
+    step = max(1, _MAX_PAIRS // xs.shape[0])
+    for start in range(0, node_x.shape[0], step):
+        dx = node_x[start:start + step, None] - xs[None, :]
+        dy = node_y[start:start + step, None] - ys[None, :]
+        d = np.sqrt(dx * dx + dy * dy)
+        if kk < d.shape[1]:
+            d = np.partition(d, kk - 1, axis=1)[:, :kk]
+        out[start:start + step, :kk] = np.sort(d, axis=1)
+    return out
 
-# Grid nodes handled by one task: a band of node rows of the frame.
-NODES_PER_TASK = 4096
-# Upper bound of node x point distances held in memory at once inside a task.
-_MAX_PAIRS = 8_000_000
 
-KNN_BAND_SCHEMA = "day int, frame int, iy int, knn_values array<double>"
+def _tile_size(resolution: int, n_inside: int, k: int) -> int:
+    """Side of the node tiles: about k points per tile on average, between 4 and R/8 nodes.
+
+    Work per frame grows with (points per cell) x R^2 x side^2, the Python loop with (R/side)^2."""
+    if n_inside == 0:
+        return max(4, resolution // 8)
+    side = float(np.sqrt(k * resolution * resolution / n_inside))
+    return int(min(max(4, resolution // 8), max(4, 2 ** int(np.round(np.log2(side))))))
+
+
+def k_smallest_distances(xs: np.ndarray, ys: np.ndarray, resolution: int, k: int) -> np.ndarray:
+    """(R*R, k): for node (iy, ix) at row iy*R + ix, the k smallest distances to the points
+    (x, y), ascending, +inf padded. Points may lie outside the node grid.
+
+    Nodes are taken in square tiles. Point counts per unit cell (a summed-area table) give, per
+    tile, the smallest ring m of cells around it that holds k points; every node of the tile then
+    has its k nearest points closer than D = hypot(w + m, h + m) (w, h = tile width and height in
+    nodes), so only points within D of the tile are candidates. Tiles whose grid holds fewer than
+    k points take all points."""
+    r = int(resolution)
+    n = xs.shape[0]
+    if n * r * r <= _BRUTE_FORCE_PAIRS:
+        iy, ix = np.divmod(np.arange(r * r), r)
+        return _smallest_pairwise(ix.astype(np.float64), iy.astype(np.float64), xs, ys, k)
+
+    inside = (xs >= 0) & (xs < r) & (ys >= 0) & (ys < r)
+    cells = np.zeros((r + 1, r + 1), dtype=np.int64)
+    np.add.at(cells, (ys[inside].astype(np.int64) + 1, xs[inside].astype(np.int64) + 1), 1)
+    sat = cells.cumsum(axis=0).cumsum(axis=1)
+
+    size = _tile_size(r, int(inside.sum()), k)
+    lo = np.arange(0, r, size)
+    hi = np.minimum(lo + size - 1, r - 1)
+    y_lo, x_lo = np.meshgrid(lo, lo, indexing="ij")
+    y_hi, x_hi = np.meshgrid(hi, hi, indexing="ij")
+    ring = np.full(y_lo.shape, -1, dtype=np.int64)
+    for m in range(r):
+        todo = ring < 0
+        if not todo.any():
+            break
+        y0, y1 = np.clip(y_lo - m, 0, r - 1), np.clip(y_hi + m, 0, r - 1)
+        x0, x1 = np.clip(x_lo - m, 0, r - 1), np.clip(x_hi + m, 0, r - 1)
+        in_ring = sat[y1 + 1, x1 + 1] - sat[y0, x1 + 1] - sat[y1 + 1, x0] + sat[y0, x0]
+        ring[todo & (in_ring >= k)] = m
+
+    order = np.argsort(ys, kind="stable")
+    ys_sorted, xs_sorted = ys[order], xs[order]
+    out = np.empty((r * r, k))
+    for (ty, tx), m in np.ndenumerate(ring):
+        ny0, ny1, nx0, nx1 = int(y_lo[ty, tx]), int(y_hi[ty, tx]), int(x_lo[ty, tx]), int(x_hi[ty, tx])
+        if m < 0:
+            cand_x, cand_y = xs, ys
+        else:
+            reach = float(np.hypot(nx1 - nx0 + 1 + m, ny1 - ny0 + 1 + m)) * (1 + 1e-9) + 1e-9
+            a = np.searchsorted(ys_sorted, ny0 - reach, side="left")
+            b = np.searchsorted(ys_sorted, ny1 + reach, side="right")
+            sx, sy = xs_sorted[a:b], ys_sorted[a:b]
+            keep = (sx >= nx0 - reach) & (sx <= nx1 + reach)
+            cand_x, cand_y = sx[keep], sy[keep]
+        iy, ix = np.meshgrid(np.arange(ny0, ny1 + 1), np.arange(nx0, nx1 + 1), indexing="ij")
+        iy, ix = iy.ravel(), ix.ravel()
+        out[iy * r + ix] = _smallest_pairwise(ix.astype(np.float64), iy.astype(np.float64), cand_x, cand_y, k)
+    return out
 
 
-def knn_values(node_x: np.ndarray, node_y: np.ndarray, xs: np.ndarray, ys: np.ndarray, k: int) -> np.ndarray:
-    """1 / (sum of the k smallest Euclidean distances from each node to the points).
+def merge_smallest(parts: np.ndarray, k: int) -> np.ndarray:
+    """Merge partial lists: parts (p, nodes, k) -> (nodes, k), the k smallest per node, ascending."""
+    joined = np.concatenate(list(parts), axis=1)
+    if joined.shape[1] > k:
+        joined = np.partition(joined, k - 1, axis=1)[:, :k]
+    return np.sort(joined, axis=1)
+
+
+def density_of(smallest: np.ndarray) -> np.ndarray:
+    """1 / (sum of the k smallest distances, summed in ascending order); a zero sum gives +inf."""
+    s = smallest.sum(axis=1)
+    with np.errstate(divide="ignore"):
+        return np.where(s == 0.0, np.inf, 1.0 / s)
 
-    Fewer than k points gives 0; a zero sum gives +inf. Distances are summed in ascending order."""
-    n_nodes = node_x.shape[0]
-    out = np.zeros(n_nodes, dtype=np.float64)
-    if xs.shape[0] < k:
-        return out
-    chunk = max(1, _MAX_PAIRS // max(1, xs.shape[0]))
-    for start in range(0, n_nodes, chunk):
-        nx_ = node_x[start:start + chunk, None]
-        ny_ = node_y[start:start + chunk, None]
-        dx = nx_ - xs[None, :]
-        dy = ny_ - ys[None, :]
-        d = np.sqrt(dx * dx + dy * dy)
-        smallest = np.sort(np.partition(d, k - 1, axis=1)[:, :k], axis=1)
-        s = smallest.sum(axis=1)
-        with np.errstate(divide="ignore"):
-            out[start:start + chunk] = np.where(s == 0.0, np.inf, 1.0 / s)
-    return out
+
+def _knn_chunk_fn(resolution: int, k: int, final: bool):
+    """Per (day, frame, chunk) group: per node row iy, the final densities (final=True) or the
+    flattened k smallest distances of every node of the row (final=False)."""
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        smallest = k_smallest_distances(pdf["x"].to_numpy(dtype=np.float64), pdf["y"].to_numpy(dtype=np.float64),
+                                        resolution, k)
+        rows = density_of(smallest).reshape(resolution, resolution) if final else smallest.reshape(resolution, resolution * k)
+        return pd.DataFrame({
+            "day": int(pdf["day"].iat[0]), "frame": int(pdf["frame"].iat[0]), "chunk": int(pdf["chunk"].iat[0]),
+            "iy": np.arange(resolution, dtype=np.int32), "vals": list(rows),
+        })
+    return fn
 
 
-def _knn_band_fn(resolution: int, rows_per_band: int, k: int):
+def _knn_merge_fn(resolution: int, k: int, final: bool):
+    """Per (day, frame, chunk group, iy): merge the partial lists of one node row."""
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        day = int(pdf["day"].iat[0])
-        frame = int(pdf["frame"].iat[0])
-        band = int(pdf["band"].iat[0])
-        xs = pdf["x"].to_numpy(dtype=np.float64)
-        ys = pdf["y"].to_numpy(dtype=np.float64)
-        rows = np.arange(band * rows_per_band, min(resolution, (band + 1) * rows_per_band))
-        node_y = np.repeat(rows.astype(np.float64), resolution)
-        node_x = np.tile(np.arange(resolution, dtype=np.float64), rows.shape[0])
-        values = knn_values(node_x, node_y, xs, ys, k).reshape(rows.shape[0], resolution)
+        parts = np.stack([np.asarray(v, dtype=np.float64).reshape(resolution, k) for v in pdf["vals"]])
+        merged = merge_smallest(parts, k)
+        vals = density_of(merged) if final else merged.reshape(-1)
         return pd.DataFrame({
-            "day": day, "frame": frame, "iy": rows.astype(np.int32),
-            "knn_values": [v for v in values],
+            "day": [int(pdf["day"].iat[0])], "frame": [int(pdf["frame"].iat[0])], "chunk": [int(pdf["chunk"].iat[0])],
+            "iy": [int(pdf["iy"].iat[0])], "vals": [vals],
         })
     return fn
 
 
 def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k: int,
+               chunk_points: int = CHUNK_POINTS, fanout: int = MERGE_FANOUT,
                broadcast_rows: int = 1_000_000) -> DataFrame:
     """Dense kNN density (date, frame, iy, ix, value) on integer nodes 0..resolution-1.
 
-    view_points: date, frame, x, y (view coordinates of each point in its frame).
+    view_points: date, frame, x, y and pid, a row key hash that spreads a frame's points over chunks.
     frames: date, frame of every frame to output (frames with no point give zeros).
     Frames with fewer than k points are all zero and are generated without touching points.
-    The other frames are split into bands of node rows; each (date, frame, band) group gets the
-    frame's points and computes its nodes with numpy, returning one array per node row."""
-    rows_per_band = max(1, min(resolution, NODES_PER_TASK // resolution))
-    n_bands = -(-resolution // rows_per_band)
-
-    pts = view_points.select(F.unix_date("date").alias("day"), "frame", "x", "y")
-    sizes = pts.groupBy("day", "frame").agg(F.count(F.lit(1)).alias("n_points"))
-    full = broadcast_if_small(sizes.where(F.col("n_points") >= k).select("day", "frame"), broadcast_rows)
-
-    banded = (pts.join(full, ["day", "frame"], "left_semi")
-              .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1)))))
-    computed = banded.groupBy("day", "frame", "band").applyInPandas(
-        _knn_band_fn(resolution, rows_per_band, k), KNN_BAND_SCHEMA)
+
+    One small job sizes the frames first (one row per frame); it decides how many chunks each
+    frame gets and how many merge levels the largest frame needs. Frames of one chunk are
+    finished in one step; the others go through the merge levels."""
+    pts = view_points.select(F.unix_date("date").alias("day"), "frame", "x", "y", "pid")
+    sizes = (pts.groupBy("day", "frame").agg(F.count(F.lit(1)).alias("n_points"))
+             .where(F.col("n_points") >= k)
+             .select("day", "frame", F.ceil(F.col("n_points") / F.lit(chunk_points)).cast("int").alias("n_chunks")))
+    stats = sizes.agg(F.count(F.lit(1)).alias("frames"), F.max("n_chunks").alias("most"),
+                      F.sum("n_chunks").alias("groups")).first()
+    full = F.broadcast(sizes) if stats["frames"] <= broadcast_rows else sizes
+    most = int(stats["most"] or 1)
+    # The point input is small next to the work and the dense output, so adaptive execution
+    # would coalesce it into very few tasks; the group count and the cluster size set it instead.
+    tasks = max(1, min(int(stats["groups"] or 1), 4 * pts.sparkSession.sparkContext.defaultParallelism))
+
+    chunked = (pts.join(full, ["day", "frame"])
+               .withColumn("chunk", F.pmod(F.col("pid"), F.col("n_chunks")).cast("int"))
+               .repartition(tasks, "day", "frame", "chunk"))
+    single = chunked.where(F.col("n_chunks") == 1).groupBy("day", "frame", "chunk").applyInPandas(
+        _knn_chunk_fn(resolution, k, final=True), KNN_PART_SCHEMA)
+    results = [single]
+    if most > 1:
+        level = chunked.where(F.col("n_chunks") > 1).groupBy("day", "frame", "chunk").applyInPandas(
+            _knn_chunk_fn(resolution, k, final=False), KNN_PART_SCHEMA)
+        remaining = most
+        while remaining > 1:
+            remaining = -(-remaining // fanout)
+            level = (level.withColumn("chunk", F.floor(F.col("chunk") / F.lit(fanout)).cast("int"))
+                     .groupBy("day", "frame", "chunk", "iy")
+                     .applyInPandas(_knn_merge_fn(resolution, k, final=remaining == 1), KNN_PART_SCHEMA))
+        results.append(level)
+    computed = results[0] if len(results) == 1 else results[0].unionByName(results[1])
     computed = computed.select(
         F.date_from_unix_date("day").alias("date"), "frame", "iy",
-        F.posexplode("knn_values").alias("ix", "value"),
+        F.posexplode("vals").alias("ix", "value"),
     )
 
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
-    empty = spread(spine.join(full, ["day", "frame"], "left_anti"), "day", "frame")
+    empty = spread(spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti"), "day", "frame")
     axis = F.sequence(F.lit(0), F.lit(resolution - 1))
     zeros = (empty.select("day", "frame", F.explode(axis).alias("iy"))
              .select(F.date_from_unix_date("day").alias("date"), "frame", "iy", F.explode(axis).alias("ix"),
@@ -287,12 +405,18 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k: in
                       F.col("value").cast("double"))
 
 
+def row_key_hash() -> Column:
+    """Non-negative hash of a point's row key (src_file, line_no): a fixed chunk per point, so a
+    re-run task puts every point in the same chunk again."""
+    return F.abs(F.xxhash64("src_file", "line_no") % F.lit(1 << 30))
+
+
 def box_view_points(points: DataFrame, resolution: int, box: StudyBox = DEFAULT_BOX,
                     window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """Framed points in fixed-box view coordinates x = (lon-lon_lo)/(lon_hi-lon_lo)*R, y likewise."""
     usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())
     return with_frames(usable, window).select(
-        "date", "frame",
+        "date", "frame", row_key_hash().alias("pid"),
         ((F.col("lon") - F.lit(box.lon_lo)) / F.lit(box.lon_hi - box.lon_lo) * F.lit(resolution)).alias("x"),
         ((F.col("lat") - F.lit(box.lat_lo)) / F.lit(box.lat_hi - box.lat_lo) * F.lit(resolution)).alias("y"),
     )
@@ -309,7 +433,7 @@ def knn_frames_data_extent(points: DataFrame, resolution: int, k: int,
                            window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """kNN density frames whose view extent is each frame's own point bounds (frames with points)."""
     usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())
-    framed = with_frames(usable, window).select("date", "frame", "lat", "lon")
+    framed = with_frames(usable, window).select("date", "frame", "lat", "lon", row_key_hash().alias("pid"))
     extent = framed.groupBy("date", "frame").agg(
         F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
         F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"),
@@ -320,5 +444,5 @@ def knn_frames_data_extent(points: DataFrame, resolution: int, k: int,
         return F.when(span == 0, F.lit(0.0)).otherwise((F.col(p) - F.col(lo)) / span * F.lit(resolution))
 
     view = framed.join(extent, ["date", "frame"]).select(
-        "date", "frame", scaled("lon", "lon_min", "lon_max").alias("x"), scaled("lat", "lat_min", "lat_max").alias("y"))
+        "date", "frame", "pid", scaled("lon", "lon_min", "lon_max").alias("x"), scaled("lat", "lat_min", "lat_max").alias("y"))
     return knn_frames(view, extent.select("date", "frame"), resolution, k)
