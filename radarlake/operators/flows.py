@@ -66,23 +66,30 @@ def trajectory_paths(points: DataFrame, flows: DataFrame) -> DataFrame:
 
 
 def first_callsigns_of_class(points: DataFrame, flows: DataFrame, per_class: int = 100,
-                             broadcast_rows: int = 1_000_000) -> DataFrame:
+                             broadcast_rows: int = 1_000_000, dedupe_key: list[str] | None = None) -> DataFrame:
     """Points (with a position) of the first `per_class` callsigns, in binary callsign order, of
-    each (date, flow). The per-group limit runs before the shuffle (window group limit)."""
+    each (date, flow). The per-group limit runs before the shuffle (window group limit).
+
+    dedupe_key: when given, points may hold re-sent copies sharing these columns; they are removed
+    after the join with the chosen callsigns, so only the chosen callsigns' points shuffle."""
     ordered = Window.partitionBy("date", "flow").orderBy(F.col("ac_id").cast("binary"))
     chosen = (flows.withColumn("_pos", F.row_number().over(ordered))
               .where(F.col("_pos") <= per_class).select("date", "ac_id", "flow"))
     chosen = broadcast_if_small(chosen, broadcast_rows)
     usable = points.where(F.col("ac_id").isNotNull() & F.col("t").isNotNull()
                           & F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return usable.join(chosen, ["date", "ac_id"]).select(
-        "flow", "src_file", "line_no", "date", "ac_id", "t", "lat", "lon", "alt")
+    picked = usable.join(chosen, ["date", "ac_id"])
+    if dedupe_key:
+        picked = picked.dropDuplicates(dedupe_key)
+    return picked.select("flow", "src_file", "line_no", "date", "ac_id", "t", "lat", "lon", "alt")
 
 
-def arrival_waypoint_points(points: DataFrame, flows: DataFrame, sites: DataFrame, half_width: float = 0.001) -> DataFrame:
+def arrival_waypoint_points(points: DataFrame, flows: DataFrame, sites: DataFrame, half_width: float = 0.001,
+                            dedupe_key: list[str] | None = None) -> DataFrame:
     """Points of arriving (date, callsign) pairs inside the closed box site ± half_width.
 
-    The box join runs first (selective, bucketed on cells), then a semi-join with the arrivals."""
-    near = points_near_sites(points, sites, half_width, shape="box", closed=True)
+    The box join runs first (selective, bucketed on cells), then a semi-join with the arrivals.
+    dedupe_key: as in points_near_sites."""
+    near = points_near_sites(points, sites, half_width, shape="box", closed=True, dedupe_key=dedupe_key)
     arrivals = flows.where(F.col("flow") == "arrival").select("date", "ac_id")
     return near.join(arrivals, ["date", "ac_id"], "left_semi")

@@ -42,11 +42,13 @@ def radius_filter(lat: float, lon: float, radius: float, strict: bool = True):
 
 def points_near_sites(points: DataFrame, sites: DataFrame, radius: float, shape: str = "circle",
                       closed: bool = True, site_col: str = "waypoint",
-                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                      broadcast_rows: int = DEFAULT_BROADCAST_ROWS, dedupe_key: list[str] | None = None) -> DataFrame:
     """One row per (site, point) with the point within `radius` of the site.
 
     shape='circle': planar distance <= radius (closed) or < radius (open), with column dist.
-    shape='box': |dlat| and |dlon| <= radius (closed) or < radius (open)."""
+    shape='box': |dlat| and |dlon| <= radius (closed) or < radius (open).
+    dedupe_key: when given, points may hold re-sent copies sharing these columns; they are removed
+    after the points are filtered to the cells of some site, so only points near a site shuffle."""
     w = float(radius)
     s = sites.select(F.col(site_col).alias("site"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
     s = (s.withColumn("cy", F.explode(bucket_range(F.col("s_lat") - w, F.col("s_lat") + w, w)))
@@ -54,6 +56,9 @@ def points_near_sites(points: DataFrame, sites: DataFrame, radius: float, shape:
     s = broadcast_if_small(s, broadcast_rows)
     p = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
         "cy", bucket_of("lat", w)).withColumn("cx", bucket_of("lon", w))
+    if dedupe_key:
+        cells = broadcast_if_small(s.select("cy", "cx").distinct(), broadcast_rows)
+        p = p.join(cells, ["cy", "cx"], "left_semi").dropDuplicates(dedupe_key)
     pairs = p.join(s, ["cy", "cx"]).drop("cy", "cx")
     dist = planar_distance("lat", "lon", "s_lat", "s_lon")
     if shape == "circle":

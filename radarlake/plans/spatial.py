@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from radarlake.functions.geo import haversine_km, planar_distance
 from radarlake.operators.ranking import global_row_number
 from radarlake.operators.spatial import nearest_points, points_near_sites, radius_filter, site_location
-from radarlake.sources.points import POINT_OUTPUT, distinct_points
+from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_points, points_with_copies
 from radarlake.sources.tables import read_table
 
 APPROACH_FIX = "KQRA_FAF_08R"
@@ -28,8 +28,10 @@ def _positioned(spark: SparkSession, data_dir: str, columns=POINT_OUTPUT) -> Dat
 
 def distance_join_pairs(spark: SparkSession, data_dir: str, radius: float = 0.1) -> DataFrame:
     """Every (waypoint, point) pair within `radius` degrees planar distance, with the distance."""
-    pairs = points_near_sites(_positioned(spark, data_dir, ["src_file", "line_no", "ac_id", "t", "lat", "lon"]),
-                              read_table(spark, data_dir, "waypoints"), radius, shape="circle", closed=True)
+    positioned = points_with_copies(_tracks(spark, data_dir), F.col("lat").isNotNull() & F.col("lon").isNotNull(),
+                                    ["src_file", "line_no", "ac_id", "t", "lat", "lon"])
+    pairs = points_near_sites(positioned, read_table(spark, data_dir, "waypoints"), radius, shape="circle",
+                              closed=True, dedupe_key=LINE_KEY)
     return pairs.select("waypoint", "src_file", "line_no", "ac_id", "t", "dist")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarlake.operators import flows
-from radarlake.sources.points import POINT_OUTPUT, distinct_points, typed_points
+from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_points, points_with_copies, typed_points
 from radarlake.sources.tables import read_table
 
 
@@ -37,13 +37,13 @@ def trajectory_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_callsigns_of_class(spark: SparkSession, data_dir: str, per_class: int = 100) -> DataFrame:
     """Points of the first 100 callsigns (binary order) of each flow class per date."""
-    pts = distinct_points(_tracks(spark, data_dir), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
-    return flows.first_callsigns_of_class(pts, _flows(spark, data_dir), per_class)
+    pts = points_with_copies(_tracks(spark, data_dir), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
+    return flows.first_callsigns_of_class(pts, _flows(spark, data_dir), per_class, dedupe_key=LINE_KEY)
 
 
 def arrival_waypoint_extract(spark: SparkSession, data_dir: str, half_width: float = 0.001) -> DataFrame:
     """Points of arriving flights inside the closed box around each approach waypoint."""
-    pts = distinct_points(_tracks(spark, data_dir), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
+    pts = points_with_copies(_tracks(spark, data_dir), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
     sites = read_table(spark, data_dir, "waypoints")
-    out = flows.arrival_waypoint_points(pts, _flows(spark, data_dir), sites, half_width)
+    out = flows.arrival_waypoint_points(pts, _flows(spark, data_dir), sites, half_width, dedupe_key=LINE_KEY)
     return out.select("waypoint", *POINT_OUTPUT)

@@ -56,6 +56,15 @@ def distinct_points(raw: DataFrame, where: Column | None = None, columns: Iterab
     return df.select(*columns, *extra).dropDuplicates(LINE_KEY)
 
 
+def points_with_copies(raw: DataFrame, where: Column | None = None, columns: Iterable[str] = POINT_COLUMNS) -> DataFrame:
+    """Typed, filtered track points that may still hold re-sent copies, for operators that remove
+    copies themselves after a selective join (their `dedupe_key` argument)."""
+    df = typed_points(raw)
+    if where is not None:
+        df = df.where(where)
+    return df.select(*columns)
+
+
 def typed_events(raw: DataFrame, extra: Iterable[str] = ()) -> DataFrame:
     """Flight-event rows with the file date and the absolute event time te (whole seconds)."""
     cols = [
