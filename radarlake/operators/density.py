@@ -125,12 +125,15 @@ def densify(counts: DataFrame, spine: DataFrame, ny: int, nx: int, value: str =
 
 
 def grid_counts(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: int = 64, closed_cell: bool = False,
-                count_col: str | None = "ac_id", window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
+                count_col: str | None = "ac_id", window: FrameWindow = DEFAULT_WINDOW,
+                closed_frames: bool = True) -> DataFrame:
     """Sparse per-(date, frame, iy, ix) point counts on the cell grid between n_nodes grid lines.
 
     points: date, t, lat, lon (+ count_col). Open cells drop points on grid lines; closed cells
-    count them in every cell they touch. count_col counts its non-null values only (None = rows)."""
-    framed = with_frames(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull()), window)
+    count them in every cell they touch. count_col counts its non-null values only (None = rows).
+    closed_frames=False makes frames half-open [start, end), so a point is in at most one frame."""
+    usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())
+    framed = with_frames(usable, window, closed_frames)
     if closed_cell:
         framed = framed.withColumn("iy", F.explode(closed_cells("lat", box.lat_lo, box.lat_hi, n_nodes)))
         framed = framed.withColumn("ix", F.explode(closed_cells("lon", box.lon_lo, box.lon_hi, n_nodes)))
@@ -149,9 +152,10 @@ def point_dates(points: DataFrame) -> DataFrame:
 
 
 def grid_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: int = 64, closed_cell: bool = False,
-                count_col: str | None = "ac_id", window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
+                count_col: str | None = "ac_id", window: FrameWindow = DEFAULT_WINDOW,
+                closed_frames: bool = True) -> DataFrame:
     """Dense zero-filled gridded counts for every frame of every date that has a point."""
-    counts = grid_counts(points, box, n_nodes, closed_cell, count_col, window)
+    counts = grid_counts(points, box, n_nodes, closed_cell, count_col, window, closed_frames)
     spine = frame_spine(point_dates(points), window)
     return densify(counts, spine, n_nodes - 1, n_nodes - 1)
 
@@ -321,48 +325,77 @@ def density_of(smallest: np.ndarray) -> np.ndarray:
         return np.where(s == 0.0, np.inf, 1.0 / s)
 
 
-def _knn_chunk_fn(resolution: int, k: int, final: bool):
-    """Per (day, frame, chunk) group: per node row iy, the final densities (final=True) or the
-    flattened k smallest distances of every node of the row (final=False)."""
+def _final_schema(n_values: int) -> str:
+    return "day int, frame int, chunk int, iy int, " + ", ".join(f"v{i} array<double>" for i in range(n_values))
+
+
+def _densities(smallest: np.ndarray, ks: tuple[int, ...]) -> list[np.ndarray]:
+    """Density for each k in ks from one ascending list of the max(ks) smallest distances."""
+    return [density_of(smallest[:, :kk]) for kk in ks]
+
+
+def _knn_chunk_fn(resolution: int, ks: tuple[int, ...], final: bool):
+    """Per (day, frame, chunk) group: per node row iy, the final densities for each k (final=True)
+    or the flattened k smallest distances of every node of the row (final=False)."""
+    k = max(ks)
+
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         smallest = k_smallest_distances(pdf["x"].to_numpy(dtype=np.float64), pdf["y"].to_numpy(dtype=np.float64),
                                         resolution, k)
-        rows = density_of(smallest).reshape(resolution, resolution) if final else smallest.reshape(resolution, resolution * k)
-        return pd.DataFrame({
+        out = {
             "day": int(pdf["day"].iat[0]), "frame": int(pdf["frame"].iat[0]), "chunk": int(pdf["chunk"].iat[0]),
-            "iy": np.arange(resolution, dtype=np.int32), "vals": list(rows),
-        })
+            "iy": np.arange(resolution, dtype=np.int32),
+        }
+        if final:
+            for i, dens in enumerate(_densities(smallest, ks)):
+                out[f"v{i}"] = list(dens.reshape(resolution, resolution))
+        else:
+            out["vals"] = list(smallest.reshape(resolution, resolution * k))
+        return pd.DataFrame(out)
     return fn
 
 
-def _knn_merge_fn(resolution: int, k: int, final: bool):
+def _knn_merge_fn(resolution: int, ks: tuple[int, ...], final: bool):
     """Per (day, frame, chunk group, iy): merge the partial lists of one node row."""
+    k = max(ks)
+
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         parts = np.stack([np.asarray(v, dtype=np.float64).reshape(resolution, k) for v in pdf["vals"]])
         merged = merge_smallest(parts, k)
-        vals = density_of(merged) if final else merged.reshape(-1)
-        return pd.DataFrame({
+        out = {
             "day": [int(pdf["day"].iat[0])], "frame": [int(pdf["frame"].iat[0])], "chunk": [int(pdf["chunk"].iat[0])],
-            "iy": [int(pdf["iy"].iat[0])], "vals": [vals],
-        })
+            "iy": [int(pdf["iy"].iat[0])],
+        }
+        if final:
+            for i, dens in enumerate(_densities(merged, ks)):
+                out[f"v{i}"] = [dens]
+        else:
+            out["vals"] = [merged.reshape(-1)]
+        return pd.DataFrame(out)
     return fn
 
 
-def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k: int,
+def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
                chunk_points: int = CHUNK_POINTS, fanout: int = MERGE_FANOUT,
                broadcast_rows: int = 1_000_000) -> DataFrame:
     """Dense kNN density (date, frame, iy, ix, value) on integer nodes 0..resolution-1.
 
+    k: one neighbour count (column `value`) or a sequence of them (columns `value_k<k>`, all from
+    one search at the largest k, since the k smallest distances start every shorter list).
     view_points: date, frame, x, y and pid, a row key hash that spreads a frame's points over chunks.
     frames: date, frame of every frame to output (frames with no point give zeros).
-    Frames with fewer than k points are all zero and are generated without touching points.
+    A node whose frame has fewer than k points is 0; frames with fewer points than the smallest k
+    are all zero and are generated without touching points.
 
     One small job sizes the frames first (one row per frame); it decides how many chunks each
     frame gets and how many merge levels the largest frame needs. Frames of one chunk are
     finished in one step; the others go through the merge levels."""
+    ks = (int(k),) if isinstance(k, int) else tuple(sorted(int(x) for x in k))
+    names = ["value"] if isinstance(k, int) else [f"value_k{x}" for x in ks]
+    final_schema = _final_schema(len(ks))
     pts = view_points.select(F.unix_date("date").alias("day"), "frame", "x", "y", "pid")
     sizes = (pts.groupBy("day", "frame").agg(F.count(F.lit(1)).alias("n_points"))
-             .where(F.col("n_points") >= k)
+             .where(F.col("n_points") >= ks[0])
              .select("day", "frame", F.ceil(F.col("n_points") / F.lit(chunk_points)).cast("int").alias("n_chunks")))
     stats = sizes.agg(F.count(F.lit(1)).alias("frames"), F.max("n_chunks").alias("most"),
                       F.sum("n_chunks").alias("groups")).first()
@@ -376,33 +409,35 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k: in
                .withColumn("chunk", F.pmod(F.col("pid"), F.col("n_chunks")).cast("int"))
                .repartition(tasks, "day", "frame", "chunk"))
     single = chunked.where(F.col("n_chunks") == 1).groupBy("day", "frame", "chunk").applyInPandas(
-        _knn_chunk_fn(resolution, k, final=True), KNN_PART_SCHEMA)
+        _knn_chunk_fn(resolution, ks, final=True), final_schema)
     results = [single]
     if most > 1:
         level = chunked.where(F.col("n_chunks") > 1).groupBy("day", "frame", "chunk").applyInPandas(
-            _knn_chunk_fn(resolution, k, final=False), KNN_PART_SCHEMA)
+            _knn_chunk_fn(resolution, ks, final=False), KNN_PART_SCHEMA)
         remaining = most
         while remaining > 1:
             remaining = -(-remaining // fanout)
+            final = remaining == 1
             level = (level.withColumn("chunk", F.floor(F.col("chunk") / F.lit(fanout)).cast("int"))
                      .groupBy("day", "frame", "chunk", "iy")
-                     .applyInPandas(_knn_merge_fn(resolution, k, final=remaining == 1), KNN_PART_SCHEMA))
+                     .applyInPandas(_knn_merge_fn(resolution, ks, final=final),
+                                    final_schema if final else KNN_PART_SCHEMA))
         results.append(level)
     computed = results[0] if len(results) == 1 else results[0].unionByName(results[1])
     computed = computed.select(
         F.date_from_unix_date("day").alias("date"), "frame", "iy",
-        F.posexplode("vals").alias("ix", "value"),
-    )
+        F.posexplode(F.arrays_zip(*[F.col(f"v{i}") for i in range(len(ks))])).alias("ix", "_v"),
+    ).select("date", "frame", "iy", "ix", *[F.col(f"_v.v{i}").alias(name) for i, name in enumerate(names)])
 
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
     empty = spread(spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti"), "day", "frame")
     axis = F.sequence(F.lit(0), F.lit(resolution - 1))
     zeros = (empty.select("day", "frame", F.explode(axis).alias("iy"))
              .select(F.date_from_unix_date("day").alias("date"), "frame", "iy", F.explode(axis).alias("ix"),
-                     F.lit(0.0).alias("value")))
+                     *[F.lit(0.0).alias(name) for name in names]))
     out = computed.unionByName(zeros)
     return out.select("date", F.col("frame").cast("int"), F.col("iy").cast("int"), F.col("ix").cast("int"),
-                      F.col("value").cast("double"))
+                      *[F.col(name).cast("double") for name in names])
 
 
 def row_key_hash() -> Column:
@@ -422,14 +457,14 @@ def box_view_points(points: DataFrame, resolution: int, box: StudyBox = DEFAULT_
     )
 
 
-def knn_frames_fixed_box(points: DataFrame, resolution: int, k: int, box: StudyBox = DEFAULT_BOX,
+def knn_frames_fixed_box(points: DataFrame, resolution: int, k, box: StudyBox = DEFAULT_BOX,
                          window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """Dense kNN density frames over the fixed box for every frame of every date with a point."""
     view = box_view_points(points, resolution, box, window)
     return knn_frames(view, frame_spine(point_dates(points), window), resolution, k)
 
 
-def knn_frames_data_extent(points: DataFrame, resolution: int, k: int,
+def knn_frames_data_extent(points: DataFrame, resolution: int, k,
                            window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """kNN density frames whose view extent is each frame's own point bounds (frames with points)."""
     usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())

@@ -8,10 +8,13 @@ equi-join with the exact distance or box test as residual (no nested-loop join).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from radarlake.functions.geo import planar_distance
+from radarlake.functions.geo import EARTH_RADIUS_KM, haversine_km, planar_distance
+from radarlake.functions.columns import col_of
 from radarlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, bucket_of, bucket_range
 
 
@@ -77,6 +80,49 @@ def points_near_sites(points: DataFrame, sites: DataFrame, radius: float, shape:
     return pairs.withColumnRenamed("site", site_col).drop("s_lat", "s_lon")
 
 
+def cap_lon_half_width(lat, radius_deg: float) -> Column:
+    """Half width in degrees of longitude of the box around a spherical cap of angular radius
+    radius_deg centred at latitude lat: asin(sin(a) / cos(lat)); the whole circle of longitude
+    when the cap reaches a pole."""
+    a = math.radians(radius_deg)
+    ratio = F.lit(math.sin(a)) / F.cos(F.radians(col_of(lat)))
+    return F.when((F.abs(col_of(lat)) + F.lit(radius_deg) >= 90.0) | (ratio >= 1.0), F.lit(180.0)).otherwise(
+        F.degrees(F.asin(ratio)))
+
+
+def points_within_km_of_sites(points: DataFrame, sites: DataFrame, radius_km: float, site_col: str = "waypoint",
+                              broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                              dedupe_key: list[str] | None = None) -> DataFrame:
+    """One row per (site, point) with great-circle distance below radius_km, with column dist_km.
+
+    The cap of angular radius a = radius_km / R around a site lies inside |dlat| <= a and
+    |dlon| <= asin(sin a / cos lat), so each site is exploded to the (lat, lon) cells of that box
+    (cells of side a, copies shifted by 360 degrees where the box crosses the date line) and
+    the exact distance is the residual of an equi-join on the cell."""
+    a = math.degrees(float(radius_km) / EARTH_RADIUS_KM)
+    # Margin against rounding at the box edge; the residual decides exactly.
+    margin = 1e-9
+    s = sites.select(F.col(site_col).alias("site"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    s = s.withColumn("_dlon", cap_lon_half_width("s_lat", a) + margin)
+    lon_lo, lon_hi = F.col("s_lon") - F.col("_dlon"), F.col("s_lon") + F.col("_dlon")
+    shifts = F.filter(F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0)),
+                      lambda sh: (lon_lo + sh <= 180.0) & (lon_hi + sh >= -180.0))
+    s = (s.withColumn("_shift", F.explode(shifts))
+         .withColumn("cy", F.explode(bucket_range(F.col("s_lat") - a - margin, F.col("s_lat") + a + margin, a)))
+         .withColumn("cx", F.explode(bucket_range(F.greatest(lon_lo + F.col("_shift"), F.lit(-180.0)),
+                                                  F.least(lon_hi + F.col("_shift"), F.lit(180.0)), a)))
+         .drop("_dlon", "_shift").dropDuplicates(["site", "cy", "cx"]))
+    s = broadcast_if_small(s, broadcast_rows)
+    p = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
+        "cy", bucket_of("lat", a)).withColumn("cx", bucket_of("lon", a))
+    if dedupe_key:
+        cells = broadcast_if_small(s.select("cy", "cx").distinct(), broadcast_rows)
+        p = p.join(cells, ["cy", "cx"], "left_semi").dropDuplicates(dedupe_key)
+    dist = haversine_km("s_lat", "s_lon", "lat", "lon")
+    pairs = p.join(s, ["cy", "cx"]).drop("cy", "cx").withColumn("dist_km", dist)
+    return pairs.where(F.col("dist_km") < float(radius_km)).withColumnRenamed("site", site_col).drop("s_lat", "s_lon")
+
+
 def nearest_points(points: DataFrame, lat: float, lon: float, k: int) -> DataFrame:
     """The k points nearest to (lat, lon) by planar distance, ties by src_file then line_no,
     with rank 1..k. Planned as a distributed top-k (TakeOrderedAndProject)."""

@@ -20,6 +20,8 @@ EVENT_KNN_RESOLUTION = 64
 DATA_EXTENT_RESOLUTION = 128
 HISTOGRAM_BINS = 32
 KNN_NEIGHBOURS = 16
+# Neighbour counts of the frame study's three smoothing levels.
+KNN_SMOOTHING = (4, 16, 32)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +44,13 @@ def aircraft_grid_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.grid_frames(_points(spark, data_dir), n_nodes=GRID_NODES, closed_cell=False, count_col="ac_id")
 
 
+def aircraft_grid_frames_half_open(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gridded counts like aircraft_grid_frames, but with half-open frames [start, end): a point
+    on a frame boundary counts only in the later frame, so frame sums equal the points counted."""
+    return density.grid_frames(_points(spark, data_dir), n_nodes=GRID_NODES, closed_cell=False, count_col="ac_id",
+                               closed_frames=False)
+
+
 def aircraft_grid_frames_closed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gridded counts with closed cells: edge points count in every touching cell; all rows count."""
     return density.grid_frames(_points(spark, data_dir), n_nodes=GRID_NODES, closed_cell=True, count_col=None)
@@ -67,6 +76,12 @@ def event_knn_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.knn_frames_fixed_box(_event_points(spark, data_dir), EVENT_KNN_RESOLUTION, KNN_NEIGHBOURS)
 
 
+def event_knn_density_frames_multi_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute kNN density of all flight events on the 64 x 64 node grid at k = 4, 16 and 32
+    (columns value_k4, value_k16, value_k32), all three from one nearest-neighbour search."""
+    return density.knn_frames_fixed_box(_event_points(spark, data_dir), EVENT_KNN_RESOLUTION, KNN_SMOOTHING)
+
+
 def event_histogram_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense per-minute 32 x 32 histogram of loop and go-around events over the study box."""
     return density.histogram_frames(_event_points(spark, data_dir, targets_only=True), bins=HISTOGRAM_BINS)

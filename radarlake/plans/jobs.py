@@ -27,11 +27,18 @@ from radarlake.streaming import ingest as streaming
 EVENT_COLUMNS_OUT = ["src_file", "line_no", "date", "ac_id", "ev_type", "te", "lat", "lon"]
 
 
-def store_curated_tracks(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _restrict(dates: DataFrame, only_dates: DataFrame | None) -> DataFrame:
+    return dates if only_dates is None else dates.join(only_dates.select("date").distinct(), "date", "left_semi")
+
+
+def store_curated_tracks(spark: SparkSession, data_dir: str, root: str,
+                         only_dates: DataFrame | None = None) -> DataFrame:
     """Write the curated point table (root/points, by date) and the per-file quality report
-    beside it (root/quality); a rerun after a stop writes only unfinished dates."""
+    beside it (root/quality); a rerun after a stop writes only unfinished dates.
+
+    only_dates (column date) limits the run to those dates, e.g. for a backfill."""
     raw = read_table(spark, data_dir, "track_points")
-    dates = typed_points(raw).select("date")
+    dates = _restrict(typed_points(raw).select("date"), only_dates)
     quality = track_plans.track_quality_summary(spark, data_dir).withColumn(
         "date", F.to_date(F.regexp_extract("src_file", r"_(\d{8})(?:[_.]|$)", 1), "yyyyMMdd"))
     return sinks.run_by_date(spark, root, dates, {
@@ -40,14 +47,17 @@ def store_curated_tracks(spark: SparkSession, data_dir: str, root: str) -> DataF
     })
 
 
-def store_event_features(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def store_event_features(spark: SparkSession, data_dir: str, root: str,
+                         only_dates: DataFrame | None = None) -> DataFrame:
     """Write the per-event feature table (root/features) and the preceding-event counts beside
-    it (root/preceding), by date; a rerun redoes only unfinished dates."""
+    it (root/preceding), by date; a rerun redoes only unfinished dates.
+
+    only_dates (column date) limits the run to those dates, e.g. for a backfill."""
     ev_raw = read_table(spark, data_dir, "flight_events")
     table = event_plans.event_feature_table(spark, data_dir)
     targets = distinct_events(ev_raw, F.col("ev_type").isin(*TARGET_EVENT_TYPES), ["src_file", "line_no", "date"])
     preceding = event_plans.preceding_event_counts(spark, data_dir).join(targets, features.EVENT_KEY)
-    return sinks.run_by_date(spark, root, targets.select("date"), {
+    return sinks.run_by_date(spark, root, _restrict(targets.select("date"), only_dates), {
         "features": lambda todo: table.join(todo, "date", "left_semi"),
         "preceding": lambda todo: preceding.join(todo, "date", "left_semi"),
     })

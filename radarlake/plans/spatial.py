@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from radarlake.functions.geo import haversine_km, planar_distance
 from radarlake.operators.ranking import global_row_number
-from radarlake.operators.spatial import nearest_points, points_near_sites, radius_filter, site_location
+from radarlake.operators.spatial import (nearest_points, points_near_sites, points_within_km_of_sites, radius_filter,
+                                        site_location)
 from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_points, points_with_copies
 from radarlake.sources.tables import read_table
 
@@ -35,6 +36,16 @@ def distance_join_pairs(spark: SparkSession, data_dir: str, radius: float = 0.1)
     return pairs.select("waypoint", "src_file", "line_no", "ac_id", "t", "dist")
 
 
+def radius_great_circle_points(spark: SparkSession, data_dir: str, radius_km: float = 2.0) -> DataFrame:
+    """Every (waypoint, point) pair with the point less than radius_km great-circle kilometres
+    from the waypoint: the metric form of the planar radius query, for all approach fixes at once."""
+    positioned = points_with_copies(_tracks(spark, data_dir), F.col("lat").isNotNull() & F.col("lon").isNotNull(),
+                                    POINT_OUTPUT)
+    pairs = points_within_km_of_sites(positioned, read_table(spark, data_dir, "waypoints"), radius_km,
+                                      dedupe_key=LINE_KEY)
+    return pairs.select("waypoint", *POINT_OUTPUT, "dist_km")
+
+
 def distances_to_waypoint(spark: SparkSession, data_dir: str, waypoint: str = APPROACH_FIX) -> DataFrame:
     """Great-circle km and planar degrees from every point to a waypoint, and 0.1/0.5 degree flags."""
     wlat, wlon = _fix(spark, data_dir, waypoint)

@@ -45,6 +45,7 @@ QUERIES = {
     "first_callsigns_of_class": (terminal.first_callsigns_of_class, ["src_file", "line_no"]),
     "distance_join_pairs": (spatial.distance_join_pairs, ["waypoint", "src_file", "line_no"]),
     "distances_to_waypoint": (spatial.distances_to_waypoint, ["src_file", "line_no"]),
+    "radius_great_circle_points": (spatial.radius_great_circle_points, ["waypoint", "src_file", "line_no"]),
     "radius_planar_points": (spatial.radius_planar_points, ["src_file", "line_no"]),
     "nearest_points_to_waypoint": (spatial.nearest_points_to_waypoint, ["rank"]),
     "points_by_distance": (spatial.points_by_distance, ["src_file", "line_no"]),
@@ -65,6 +66,9 @@ QUERIES = {
 DENSE = {
     "aircraft_grid_frames": (density.aircraft_grid_frames, "n"),
     "aircraft_grid_frames_closed_cells": (density.aircraft_grid_frames_closed_cells, "n"),
+    "aircraft_grid_frames_half_open": (density.aircraft_grid_frames_half_open, "n"),
+    "event_knn_density_frames_multi_k": (density.event_knn_density_frames_multi_k,
+                                         ("value_k4", "value_k16", "value_k32")),
     "event_histogram_frames": (density.event_histogram_frames, "n"),
     "event_knn_density_frames": (density.event_knn_density_frames, "value"),
     "knn_density_data_extent": (density.knn_density_data_extent, "value"),
@@ -88,13 +92,17 @@ def test_query_matches_reference(spark, name, scale):
 @pytest.mark.parametrize("name", sorted(DENSE))
 def test_dense_frames_match_reference(spark, name, scale):
     fn, value = DENSE[name]
+    values = [value] if isinstance(value, str) else list(value)
     d = data_dir(scale)
     df = fn(spark, d)
     con = duck(d)
     con.execute(f"CREATE TEMP TABLE want AS {reference_sql(name)}")
     assert df.count() == con.execute("SELECT count(*) FROM want").fetchone()[0]
-    got = df.where(F.col(value) != 0).toPandas()
-    want = con.execute(f"SELECT * FROM want WHERE {value} <> 0").fetchdf()
+    non_zero = F.lit(False)
+    for v in values:
+        non_zero = non_zero | (F.col(v) != 0)
+    got = df.where(non_zero).toPandas()
+    want = con.execute(f"SELECT * FROM want WHERE {' OR '.join(f'{v} <> 0' for v in values)}").fetchdf()
     assert_same(got, want, ["date", "frame", "iy", "ix"])
 
 
