@@ -8,12 +8,12 @@ type positionally with `try_cast`, so empty, '?' and malformed numbers become nu
 failing the job. Lines that cannot be read are set aside with a reason.
 
 The input is a DataFrame of (file_name, line_no, line); `read_raw_lines` builds it from text
-files with Spark's text source.
+files with Spark's text source, block by block.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radarlake.functions.columns import file_date
@@ -79,14 +79,31 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _WS, "")
 
 
-def read_raw_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_raw_lines(spark: SparkSession, path: str, encoding: str = "ISO-8859-1",
+                   broadcast_rows: int = 1_000_000) -> DataFrame:
     """(file_name, line_no, line) from raw text files, line numbers 1-based per file.
 
-    Files are read whole (wholetext) so line numbers are exact; each file is one task."""
-    raw = spark.read.option("wholetext", "true").option("encoding", encoding).text(path)
-    raw = raw.select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-                     F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line"))
-    return raw.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    The text source splits large files into blocks, so no file has to fit into one task. Inside a
+    block the lines keep their order, and monotonically_increasing_id grows with it; a table with
+    one row per (file, block) gives each block its first line number (the lines of the earlier
+    blocks of the file). Line text is decoded from its raw bytes with `encoding`, so bytes that
+    are not UTF-8 (the files are latin-1) survive unchanged."""
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+    )
+    blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first_row"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("_path", "_block", "_first_row",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = raw.join(broadcast_if_small(blocks, broadcast_rows), ["_path", "_block"])
+    return numbered.select(
+        F.element_at(F.split(F.col("_path"), "/"), -1).alias("file_name"),
+        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )
 
 
 def file_versions(lines: DataFrame) -> DataFrame:
