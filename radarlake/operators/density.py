@@ -9,16 +9,22 @@ cells, which is bounded by the grid size, so the dense grid is never shuffled.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from radarlake.functions.columns import col_of, day_start
 from radarlake.operators.joins import broadcast_if_small
 
+# The per-group kNN functions run in Python workers. They are shipped with this module's code
+# (pickled by value), so the workers need numpy and pandas but not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class FrameWindow:
@@ -227,21 +233,31 @@ _BRUTE_FORCE_PAIRS = 64_000_000
 KNN_PART_SCHEMA = "day int, frame int, chunk int, iy int, vals array<double>"
 
 
-def _smallest_pairwise(node_x: np.ndarray, node_y: np.ndarray, xs: np.ndarray, ys: np.ndarray, k: int) -> np.ndarray:
-    """(nodes, k): the k smallest Euclidean distances from each node to the points, ascending,
-    padded with +inf where there are fewer than k points."""
-    out = np.full((node_x.shape[0], k), np.inf)
-    kk = min(k, xs.shape[0])
+def _smallest_on_rect(y0: int, y1: int, x0: int, x1: int, xs: np.ndarray, ys: np.ndarray, k: int) -> np.ndarray:
+    """((y1-y0+1)*(x1-x0+1), k): for the nodes (iy, ix) of the rectangle y0..y1 x x0..x1 in row-major
+    order, the k smallest Euclidean distances to the points, ascending, +inf padded where there
+    are fewer than k points.
+
+    Squared distances separate into (iy - y)^2 + (ix - x)^2, so one row and one column table of
+    squares give all node x point pairs with one addition each; the k smallest squares are
+    selected first and only those k are square-rooted (the root is monotonic, so the selection
+    and the order are the same)."""
+    ny, nx = y1 - y0 + 1, x1 - x0 + 1
+    out = np.full((ny * nx, k), np.inf)
+    n = xs.shape[0]
+    kk = min(k, n)
     if kk == 0:
         return out
-    step = max(1, _MAX_PAIRS // xs.shape[0])
-    for start in range(0, node_x.shape[0], step):
-        dx = node_x[start:start + step, None] - xs[None, :]
-        dy = node_y[start:start + step, None] - ys[None, :]
-        d = np.sqrt(dx * dx + dy * dy)
-        if kk < d.shape[1]:
-            d = np.partition(d, kk - 1, axis=1)[:, :kk]
-        out[start:start + step, :kk] = np.sort(d, axis=1)
+    dx = np.arange(x0, x1 + 1, dtype=np.float64)[:, None] - xs[None, :]
+    dy = np.arange(y0, y1 + 1, dtype=np.float64)[:, None] - ys[None, :]
+    dx2, dy2 = dx * dx, dy * dy
+    step = max(1, _MAX_PAIRS // (nx * n))
+    for r in range(0, ny, step):
+        d2 = (dy2[r:r + step, None, :] + dx2[None, :, :]).reshape(-1, n)
+        if n > 4 * kk:
+            # Selecting first pays off only when most candidates are dropped.
+            d2 = np.partition(d2, kk - 1, axis=1)[:, :kk]
+        out[r * nx:(r + step) * nx, :kk] = np.sqrt(np.sort(d2, axis=1)[:, :kk])
     return out
 
 
@@ -267,8 +283,7 @@ def k_smallest_distances(xs: np.ndarray, ys: np.ndarray, resolution: int, k: int
     r = int(resolution)
     n = xs.shape[0]
     if n * r * r <= _BRUTE_FORCE_PAIRS:
-        iy, ix = np.divmod(np.arange(r * r), r)
-        return _smallest_pairwise(ix.astype(np.float64), iy.astype(np.float64), xs, ys, k)
+        return _smallest_on_rect(0, r - 1, 0, r - 1, xs, ys, k)
 
     inside = (xs >= 0) & (xs < r) & (ys >= 0) & (ys < r)
     cells = np.zeros((r + 1, r + 1), dtype=np.int64)
@@ -304,9 +319,8 @@ def k_smallest_distances(xs: np.ndarray, ys: np.ndarray, resolution: int, k: int
             sx, sy = xs_sorted[a:b], ys_sorted[a:b]
             keep = (sx >= nx0 - reach) & (sx <= nx1 + reach)
             cand_x, cand_y = sx[keep], sy[keep]
-        iy, ix = np.meshgrid(np.arange(ny0, ny1 + 1), np.arange(nx0, nx1 + 1), indexing="ij")
-        iy, ix = iy.ravel(), ix.ravel()
-        out[iy * r + ix] = _smallest_pairwise(ix.astype(np.float64), iy.astype(np.float64), cand_x, cand_y, k)
+        rows = np.arange(ny0, ny1 + 1)[:, None] * r + np.arange(nx0, nx1 + 1)[None, :]
+        out[rows.ravel()] = _smallest_on_rect(ny0, ny1, nx0, nx1, cand_x, cand_y, k)
     return out
 
 
