@@ -17,7 +17,7 @@ from radarlake.operators.ranking import global_row_number
 from radarlake.operators.spatial import box_filter, site_location
 from radarlake.sources.points import (GROUND_ALTITUDE, POINT_COLUMNS, POINT_OUTPUT, distinct_points, typed_headers,
                                       typed_points)
-from radarlake.sources.tables import read_table
+from radarlake.sources.tables import read_callsign_list, read_table
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +129,13 @@ def records_in_callsign_list(spark: SparkSession, data_dir: str, dest: str = "KQ
     return pts.join(listed, "ac_id", "left_semi").select(*POINT_OUTPUT)
 
 
+def records_of_listed_callsigns(spark: SparkSession, data_dir: str, list_path: str) -> DataFrame:
+    """Points of the callsigns named in a callsign list file (one quoted callsign per line)."""
+    listed = broadcast_if_small(read_callsign_list(spark, list_path))
+    pts = distinct_points(_tracks(spark, data_dir), F.col("ac_id").isNotNull(), POINT_OUTPUT)
+    return pts.join(listed, "ac_id", "left_semi").select(*POINT_OUTPUT)
+
+
 def points_in_time_interval(spark: SparkSession, data_dir: str, start_s: int = 18000, end_s: int = 18060) -> DataFrame:
     """Points of each date within the closed interval [day start + start_s, day start + end_s]."""
     start = day_start("date")

@@ -9,6 +9,7 @@ approach fixes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("track_points", "flight_headers", "flight_events", "iff_lines", "waypoints")
 
@@ -20,3 +21,11 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table; Parquet keeps column pruning and filter pushdown."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_callsign_list(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct callsigns (column ac_id) of a text list with one quoted callsign per line, e.g.
+    'DAL123': the second field of the line split at single quotes. Lines without one are skipped."""
+    callsign = F.try_element_at(F.split("value", "'"), F.lit(2))
+    return (spark.read.text(path).select(callsign.alias("ac_id"))
+            .where(F.col("ac_id").isNotNull() & (F.col("ac_id") != "")).distinct())
