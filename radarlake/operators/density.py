@@ -349,22 +349,23 @@ def _densities(smallest: np.ndarray, ks: tuple[int, ...]) -> list[np.ndarray]:
 
 
 def _knn_chunk_fn(resolution: int, ks: tuple[int, ...], final: bool):
-    """Per (day, frame, chunk) group: per node row iy, the final densities for each k (final=True)
-    or the flattened k smallest distances of every node of the row (final=False)."""
+    """Per (day, frame, chunk) group: one row holding the final densities of all nodes for each k,
+    in row-major node order with iy null (final=True), or per node row iy the flattened k smallest
+    distances of every node of the row (final=False)."""
     k = max(ks)
 
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         smallest = k_smallest_distances(pdf["x"].to_numpy(dtype=np.float64), pdf["y"].to_numpy(dtype=np.float64),
                                         resolution, k)
-        out = {
-            "day": int(pdf["day"].iat[0]), "frame": int(pdf["frame"].iat[0]), "chunk": int(pdf["chunk"].iat[0]),
-            "iy": np.arange(resolution, dtype=np.int32),
-        }
+        head = {"day": int(pdf["day"].iat[0]), "frame": int(pdf["frame"].iat[0]), "chunk": int(pdf["chunk"].iat[0])}
         if final:
+            out = {name: [value] for name, value in head.items()}
+            out["iy"] = pd.array([None], dtype="Int32")
             for i, dens in enumerate(_densities(smallest, ks)):
-                out[f"v{i}"] = list(dens.reshape(resolution, resolution))
+                out[f"v{i}"] = [dens]
         else:
-            out["vals"] = list(smallest.reshape(resolution, resolution * k))
+            out = {**head, "iy": np.arange(resolution, dtype=np.int32),
+                   "vals": list(smallest.reshape(resolution, resolution * k))}
         return pd.DataFrame(out)
     return fn
 
@@ -438,10 +439,18 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
                                     final_schema if final else KNN_PART_SCHEMA))
         results.append(level)
     computed = results[0] if len(results) == 1 else results[0].unionByName(results[1])
+    # One output row per node: explode the first value array; further k read the same position
+    # of their arrays (no array of structs is built).
+    # Rows hold a whole frame (iy null, row-major) or one node row (iy set).
     computed = computed.select(
-        F.date_from_unix_date("day").alias("date"), "frame", "iy",
-        F.posexplode(F.arrays_zip(*[F.col(f"v{i}") for i in range(len(ks))])).alias("ix", "_v"),
-    ).select("date", "frame", "iy", "ix", *[F.col(f"_v.v{i}").alias(name) for i, name in enumerate(names)])
+        F.date_from_unix_date("day").alias("date"), "frame", "iy", *[f"v{i}" for i in range(1, len(ks))],
+        F.posexplode("v0").alias("_pos", "_v0"),
+    ).select(
+        "date", "frame",
+        F.coalesce(F.col("iy"), (F.col("_pos") / resolution).cast("int")).alias("iy"),
+        F.when(F.col("iy").isNull(), F.col("_pos") % resolution).otherwise(F.col("_pos")).alias("ix"),
+        F.col("_v0").alias(names[0]),
+        *[F.element_at(F.col(f"v{i}"), F.col("_pos") + 1).alias(name) for i, name in enumerate(names) if i > 0])
 
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
     empty = spread(spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti"), "day", "frame")

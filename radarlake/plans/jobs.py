@@ -17,7 +17,7 @@ from radarlake.plans import density as density_plans
 from radarlake.plans import events as event_plans
 from radarlake.plans import terminal as terminal_plans
 from radarlake.plans import tracks as track_plans
-from radarlake.session import work_path
+from radarlake.session import checkpoint_root, work_path
 from radarlake.sources import iff
 from radarlake.sources.points import (LINE_KEY, POINT_COLUMNS, TARGET_EVENT_TYPES, distinct_events, distinct_points,
                                       typed_points)
@@ -48,11 +48,12 @@ def store_curated_tracks(spark: SparkSession, data_dir: str, root: str,
 
 
 def store_event_features(spark: SparkSession, data_dir: str, root: str,
-                         only_dates: DataFrame | None = None) -> DataFrame:
+                         only_dates: DataFrame | None = None, fmt: str = "parquet") -> DataFrame:
     """Write the per-event feature table (root/features) and the preceding-event counts beside
     it (root/preceding), by date; a rerun redoes only unfinished dates.
 
-    only_dates (column date) limits the run to those dates, e.g. for a backfill."""
+    only_dates (column date) limits the run to those dates, e.g. for a backfill. fmt="csv" writes
+    CSV files with a header line, the form modelling tools usually read."""
     ev_raw = read_table(spark, data_dir, "flight_events")
     table = event_plans.event_feature_table(spark, data_dir)
     targets = distinct_events(ev_raw, F.col("ev_type").isin(*TARGET_EVENT_TYPES), ["src_file", "line_no", "date"])
@@ -60,7 +61,7 @@ def store_event_features(spark: SparkSession, data_dir: str, root: str,
     return sinks.run_by_date(spark, root, _restrict(targets.select("date"), only_dates), {
         "features": lambda todo: table.join(todo, "date", "left_semi"),
         "preceding": lambda todo: preceding.join(todo, "date", "left_semi"),
-    })
+    }, fmt=fmt)
 
 
 def store_arrival_extract(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -104,8 +105,13 @@ def density_frames_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_record_tables(spark: SparkSession, lines: DataFrame, root: str) -> None:
-    """Write one typed table per record type (root/type_<n>) and the quarantined lines beside them."""
-    split = iff.split_lines(lines)
+    """Write one typed table per record type (root/type_<n>) and the quarantined lines beside them.
+
+    The version table (one row per file) is computed once and checkpointed, so each of the twelve
+    writes scans the lines once instead of recomputing every file's version first."""
+    checkpoint_root(spark)
+    versions = iff.file_versions(lines).checkpoint(eager=True)
+    split = iff.split_lines(lines, versions)
     for rec_type, table in iff.all_record_tables(split).items():
         table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/type_{rec_type}")
     iff.quarantine(split).write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine")

@@ -53,13 +53,14 @@ def finished_dates(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def run_by_date(spark: SparkSession, root: str, dates: DataFrame,
-                outputs: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+                outputs: Mapping[str, Callable[[DataFrame], DataFrame]], fmt: str = "parquet") -> DataFrame:
     """Run a restartable per-date job.
 
     dates: the dates of the input (column date). outputs: name -> function that, given the
     DataFrame of dates still to do, returns the rows to write for those dates (with a date
     column). Each output goes to root/<name>, partitioned by date; the manifest root/_finished_dates
-    gets the dates only after every output for them is written. Returns the dates done now."""
+    gets the dates only after every output for them is written. fmt: parquet, or csv with a
+    header line. Returns the dates done now."""
     root = root.rstrip("/")
     done = finished_dates(spark, root)
     todo = dates.select("date").where(F.col("date").isNotNull()).distinct()
@@ -69,7 +70,7 @@ def run_by_date(spark: SparkSession, root: str, dates: DataFrame,
     todo_b = broadcast_if_small(todo)
     for name, build in outputs.items():
         rows = build(todo_b).join(todo_b, "date", "left_semi")
-        write_by_date(rows, f"{root}/{name}")
+        write_by_date(rows, f"{root}/{name}", fmt=fmt, options={"header": "true"} if fmt == "csv" else None)
     todo.write.mode("append").parquet(f"{root}/{MANIFEST}")
     return todo
 

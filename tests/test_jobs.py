@@ -85,6 +85,17 @@ def test_event_features_are_stored_by_date_with_preceding_counts_beside(spark):
     assert jobs.store_event_features(spark, d, root).count() == 0
 
 
+def test_event_features_as_csv_with_header(spark):
+    d = data_dir("sf0.001")
+    root = scratch()
+    jobs.store_event_features(spark, d, root, fmt="csv")
+    want = events.event_feature_table(spark, d)
+    back = spark.read.option("header", "true").schema(want.schema).csv(f"{root}/features").select(*want.columns)
+    assert_same(back.toPandas(), want.toPandas(), ["src_file", "line_no"])
+    with open(glob.glob(f"{root}/features/date=*/*.csv")[0]) as f:
+        assert f.readline().strip().split(",")[:2] == ["src_file", "line_no"]
+
+
 def test_arrival_extract_is_written_as_one_csv_folder_per_date(spark):
     d = data_dir("sf0.001")
     path = os.path.join(scratch(), "arrivals")
