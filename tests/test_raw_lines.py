@@ -51,3 +51,44 @@ def test_versions_of_read_files(spark):
                 for r in iff.file_versions(iff.read_raw_lines(spark, folder)).collect()}
     assert versions == {"IFF_TEST_20250505_a.csv": (2, 15), "IFF_TEST_20250506_b.csv": (2, 6),
                         "IFF_TEST_20250507_c.csv": (2, 13)}
+
+
+def test_track_lines_round_trip(spark):
+    """Track points written back as version-2.15 record lines parse to the same typed values."""
+    from pyspark.sql import functions as F
+
+    from conftest import data_dir
+    from radarlake.sources.tables import read_table
+
+    raw = read_table(spark, data_dir("odd"), "track_points")
+    fields = raw.columns[:45]
+    names = [name for name, _ in iff.layout(3)]
+    assert len(names) == len(fields) == 45
+    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in fields])
+    lines = raw.select(F.col("src_file").alias("file_name"), (F.col("line_no") + 1).alias("line_no"),
+                       text.alias("line"))
+    headers = raw.select(F.col("src_file").alias("file_name")).distinct().select(
+        "file_name", F.lit(1).cast("bigint").alias("line_no"), F.lit("1,IFF,2.15").alias("line"))
+    parsed = iff.record_table(iff.split_lines(lines.unionByName(headers)), 3)
+
+    # A packed list with commas spreads over several fields, as in the files; compare those rows
+    # up to the list only.
+    whole = ~F.coalesce(F.col("sensorTrackNumberList").contains(","), F.lit(False))
+    original = raw.select(F.col("src_file").alias("file_name"), (F.col("line_no") + 1).alias("line_no"),
+                          whole.alias("_whole"),
+                          *[F.col(c).alias(f"o{i}") for i, c in enumerate(fields)]).distinct()
+    joined = parsed.distinct().join(original, ["file_name", "line_no"])
+    assert joined.count() == original.count() == parsed.distinct().count() > 0
+    n_full = fields.index("sensorTrackNumberList")
+    checks = []
+    for i, name in enumerate(names):
+        o = F.col(f"o{i}")
+        expected = o.try_cast("double") if name == "recTime" else o
+        if dict(raw.dtypes)[fields[i]] == "string" and name != "recTime":
+            expected = F.coalesce(o, F.lit(""))
+        same = expected.eqNullSafe(F.col(name))
+        if i >= n_full:
+            same = same | ~F.col("_whole")
+        checks.append(F.count_if(~same).alias(name))
+    mismatches = joined.agg(*checks).first().asDict()
+    assert all(v == 0 for v in mismatches.values()), {k: v for k, v in mismatches.items() if v}
