@@ -107,11 +107,15 @@ def density_frames_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_record_tables(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Write one typed table per record type (root/type_<n>) and the quarantined lines beside them.
 
-    The version table (one row per file) is computed once and checkpointed, so each of the twelve
-    writes scans the lines once instead of recomputing every file's version first."""
+    The lines are read and split once: the split lines (fields, record type, file version) are
+    staged as one table partitioned by record type in the shared work folder, and each record
+    type's table then reads only its own partition. Twelve writes thus cost one scan of the raw
+    lines instead of twelve, and the staged table also cuts the lineage."""
     checkpoint_root(spark)
     versions = iff.file_versions(lines).checkpoint(eager=True)
-    split = iff.split_lines(lines, versions)
+    staged = work_path(spark, "split-lines")
+    iff.split_lines(lines, versions).write.partitionBy("rec_type").parquet(staged)
+    split = spark.read.parquet(staged)
     for rec_type, table in iff.all_record_tables(split).items():
         table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/type_{rec_type}")
     iff.quarantine(split).write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine")
