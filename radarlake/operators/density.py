@@ -439,9 +439,8 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
                                     final_schema if final else KNN_PART_SCHEMA))
         results.append(level)
     computed = results[0] if len(results) == 1 else results[0].unionByName(results[1])
-    # One output row per node: explode the first value array; further k read the same position
-    # of their arrays (no array of structs is built).
-    # Rows hold a whole frame (iy null, row-major) or one node row (iy set).
+    # Rows hold a whole frame (iy null, row-major) or one node row (iy set). One output row per
+    # node: explode the first value array; further k read the same position of their arrays.
     computed = computed.select(
         F.date_from_unix_date("day").alias("date"), "frame", "iy", *[f"v{i}" for i in range(1, len(ks))],
         F.posexplode("v0").alias("_pos", "_v0"),
