@@ -225,6 +225,8 @@ def histogram_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, bins: int =
 CHUNK_POINTS = 200_000
 # Partial k-nearest lists merged by one task per merge level.
 MERGE_FANOUT = 32
+# Dense output rows (nodes x frames) per task of the kNN and zero-fill stages.
+OUTPUT_ROWS_PER_TASK = 2_000_000
 # Node x point distances held in memory at once inside a task.
 _MAX_PAIRS = 1_000_000
 # Up to this many node x point pairs a frame is computed by brute force, without the pruning grid.
@@ -417,8 +419,14 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
     full = F.broadcast(sizes) if stats["frames"] <= broadcast_rows else sizes
     most = int(stats["most"] or 1)
     # The point input is small next to the work and the dense output, so adaptive execution
-    # would coalesce it into very few tasks; the group count and the cluster size set it instead.
-    tasks = max(1, min(int(stats["groups"] or 1), 4 * pts.sparkSession.sparkContext.defaultParallelism))
+    # would coalesce it into very few tasks. The task count follows the dense output instead
+    # (about OUTPUT_ROWS_PER_TASK rows each, at least a few tasks per core), so that a task's rows
+    # fit in memory wherever they are sorted or written.
+    parallelism = pts.sparkSession.sparkContext.defaultParallelism
+    nodes = resolution * resolution
+    frames_with_points = int(stats["frames"] or 0)
+    tasks = max(1, min(int(stats["groups"] or 1),
+                       max(4 * parallelism, -(-frames_with_points * nodes // OUTPUT_ROWS_PER_TASK))))
 
     chunked = (pts.join(full, ["day", "frame"])
                .withColumn("chunk", F.pmod(F.col("pid"), F.col("n_chunks")).cast("int"))
@@ -452,7 +460,10 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
         *[F.element_at(F.col(f"v{i}"), F.col("_pos") + 1).alias(name) for i, name in enumerate(names) if i > 0])
 
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
-    empty = spread(spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti"), "day", "frame")
+    empty = spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti")
+    # Zero frames: one more small count sizes their tasks the same way.
+    zero_tasks = max(2 * parallelism, -(-empty.count() * nodes // OUTPUT_ROWS_PER_TASK))
+    empty = empty.repartition(zero_tasks, "day", "frame")
     axis = F.sequence(F.lit(0), F.lit(resolution - 1))
     zeros = (empty.select("day", "frame", F.explode(axis).alias("iy"))
              .select(F.date_from_unix_date("day").alias("date"), "frame", "iy", F.explode(axis).alias("ix"),
