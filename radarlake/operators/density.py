@@ -225,8 +225,10 @@ def histogram_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, bins: int =
 CHUNK_POINTS = 200_000
 # Partial k-nearest lists merged by one task per merge level.
 MERGE_FANOUT = 32
-# Dense output rows (nodes x frames) per task of the kNN and zero-fill stages.
-OUTPUT_ROWS_PER_TASK = 2_000_000
+# Dense output rows (nodes x frames) per task: of the kNN stage, where each task also carries a
+# Python worker's start-up, and of the zero-fill stage, which is plain Spark.
+OUTPUT_ROWS_PER_TASK = 8_000_000
+ZERO_ROWS_PER_TASK = 2_000_000
 # Node x point distances held in memory at once inside a task.
 _MAX_PAIRS = 1_000_000
 # Up to this many node x point pairs a frame is computed by brute force, without the pruning grid.
@@ -462,7 +464,7 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
     spine = frames.select(F.unix_date("date").alias("day"), "frame")
     empty = spine.join(full.select("day", "frame"), ["day", "frame"], "left_anti")
     # Zero frames: one more small count sizes their tasks the same way.
-    zero_tasks = max(2 * parallelism, -(-empty.count() * nodes // OUTPUT_ROWS_PER_TASK))
+    zero_tasks = max(2 * parallelism, -(-empty.count() * nodes // ZERO_ROWS_PER_TASK))
     empty = empty.repartition(zero_tasks, "day", "frame")
     axis = F.sequence(F.lit(0), F.lit(resolution - 1))
     zeros = (empty.select("day", "frame", F.explode(axis).alias("iy"))
