@@ -8,7 +8,8 @@ need to be drawn, since they lie above what the signature already holds.
 
 Bands of components that agree bring texts into one bucket. In each bucket every text is held against
 one leader by the exact overlap of their multisets. Confirmed links merge texts into classes; further
-rounds with new leaders go on between the classes that still share a bucket, until a round links nothing.
+rounds with new leaders of every class go on between the classes that still share a bucket, until a round
+links nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 25 bands of 5 components find a pair of similarity 0.8 with a chance of 0.99995.
 BANDS, BAND_ROWS = 25, 5
+LEADERS = 64
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,11 +159,15 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     tested, turn = None, 0
     while True:
         placed = members.join(classes, "node")
-        draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class") if turn else F.struct("node", "class")
-        leaders = (placed.groupBy("place", "band").agg(F.min(draw).alias("leader"), F.min("class").alias("least"),
-                                                       F.max("class").alias("most"))
-                   .where("least != most").select("place", "band", "leader.*")
-                   .withColumnsRenamed({"node": "leader", "class": "leader_class"}).drop("draw"))
+        # The first round has one leader per bucket, which collapses large groups. Later ones have up to
+        # LEADERS, each of another class, so nearly every pair of classes in a bucket meets.
+        slot = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)) if turn else F.lit(0)
+        draw = F.xxhash64("node", F.lit(turn)) if turn else F.lit(0)
+        several = placed.groupBy("place", "band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+        leaders = (placed.join(several.where("least != most").select("place", "band"), ["place", "band"])
+                   .groupBy("place", "band", slot.alias("slot"))
+                   .agg(F.min(F.struct(draw.alias("draw"), "node", "class")).alias("leader"))
+                   .select("place", "band", F.col("leader.node").alias("leader"), F.col("leader.class").alias("leader_class")))
         pairs = (placed.join(leaders, ["place", "band"]).where("class != leader_class")
                  .select("node", "leader").distinct())
         pairs = saved(pairs if tested is None else pairs.join(tested, ["node", "leader"], "left_anti"))
