@@ -29,7 +29,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 25 bands of 5 components find a pair of similarity 0.8 with a chance of 0.99995.
 BANDS, BAND_ROWS = 25, 5
-LEADERS = 64
+LEADERS = 8
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
