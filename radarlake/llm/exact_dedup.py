@@ -15,7 +15,7 @@ from radarlake.llm.text import one_spaced, read_documents, saved, unused_name, w
 from radarlake.session import work_path
 
 # Documents without an id come after all others.
-LAST = F.lit(2**63 - 1)
+LAST = 2**63 - 1
 
 
 def text_digest(text: Column) -> Column:
@@ -61,7 +61,7 @@ def keepers(docs: DataFrame, index: DigestIndex) -> tuple[DataFrame, DataFrame]:
     digests: doc_id and digest of every row. texts: per digest of docs the document that stays
     (keep_id, from the index, so an earlier batch wins) and the number of rows of docs with it."""
     digests = saved(docs.select("doc_id", text_digest(whole_text()).alias("digest")))
-    groups = saved(digests.groupBy("digest").agg(F.min(F.coalesce("doc_id", LAST)).alias("keep_id"),
+    groups = saved(digests.groupBy("digest").agg(F.min(F.coalesce("doc_id", F.lit(LAST))).alias("keep_id"),
                                                  F.count("*").alias("group_size")))
     index.add(groups)
     return digests, groups.drop("keep_id").join(index.rows(), "digest")
@@ -76,8 +76,8 @@ def duplicate_groups(docs: DataFrame, index: DigestIndex) -> DataFrame:
     # Repeated (digest, doc_id) pairs are counted first and dealt out again, so one of them is kept.
     rows = digests.groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
     joined = rows.join(texts, "digest").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
-    stays = (F.coalesce("doc_id", LAST) == F.col("keep_id")) & (F.col("copy") == 1)
-    return joined.select("doc_id", F.nullif("keep_id", LAST).alias("keep_id"), "group_size", stays.alias("kept"),
+    stays = (F.coalesce("doc_id", F.lit(LAST)) == F.col("keep_id")) & (F.col("copy") == 1)
+    return joined.select("doc_id", F.nullif("keep_id", F.lit(LAST)).alias("keep_id"), "group_size", stays.alias("kept"),
                          F.lower(F.hex("digest")).alias("text_sha256"))
 
 
@@ -91,5 +91,5 @@ def drop_duplicates(docs: DataFrame, index: DigestIndex | None = None) -> DataFr
     digest, key = unused_name(docs, "digest"), unused_name(docs, "keep_id")
     _, texts = keepers(docs, index or new_index(docs.sparkSession))
     kept = texts.select(F.col("digest").alias(digest), F.col("keep_id").alias(key))
-    keyed = docs.withColumns({digest: text_digest(whole_text()), key: F.coalesce("doc_id", LAST)})
+    keyed = docs.withColumns({digest: text_digest(whole_text()), key: F.coalesce("doc_id", F.lit(LAST))})
     return keyed.join(kept, [digest, key]).dropDuplicates([digest, key]).select(*docs.columns)

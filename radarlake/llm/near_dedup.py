@@ -42,10 +42,9 @@ def shingles(hasher: RollingHash, data: np.ndarray, starts: np.ndarray) -> tuple
     left = np.bincount(row, minlength=len(starts) - 1)[row]
     first = np.r_[True, row[1:] != row[:-1]]
     at = np.arange(len(row)) - np.maximum.accumulate(np.where(first, np.arange(len(row)), 0))
-    code = np.zeros(len(word), np.uint64)
+    code, ahead = np.zeros(len(word), np.uint64), np.r_[word, np.zeros(SHINGLE, np.uint64)]
     for k in range(SHINGLE):
-        code[:len(word) - k] = mixed(code[:len(word) - k] * STEP + np.where(
-            at[:len(word) - k] + k < left[:len(word) - k], word[k:], np.uint64(k)))
+        code = mixed(code * STEP + np.where(at + k < left, ahead[k:k + len(word)], np.uint64(k)))
     whole = (at + SHINGLE <= left) | (at == 0)
     row, code = row[whole], code[whole]
     order = np.lexsort((code, row))
@@ -147,12 +146,12 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     signed = saved(docs.select("doc_id", text_digest(whole_text()).alias("digest"), whole_text().alias("text"))
                    .mapInArrow(band_hashes, "doc_id long, digest binary, bands array<long>"))
     nodes = saved(signed.groupBy(F.col("digest").alias("node")).agg(
-        F.min(F.coalesce("doc_id", LAST)).alias("first_id"), F.first("bands").alias("bands")))
+        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first_id"), F.first("bands").alias("bands")))
     members = nodes.select("node", F.posexplode("bands").alias("place", "band"))
     shared = members.groupBy("place", "band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = saved(members.join(shared, ["place", "band"]))
     involved = members.select("node").distinct().join(nodes.select("node", "first_id"), "node")
-    texts = saved(docs.select(F.coalesce("doc_id", LAST).alias("first_id"), whole_text().alias("text"))
+    texts = saved(docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("first_id"), whole_text().alias("text"))
                   .join(involved, "first_id").where(text_digest(F.col("text")) == F.col("node"))
                   .dropDuplicates(["first_id", "node"]).select("node", "text"))
     classes = saved(nodes.select("node", F.col("node").alias("class")))
@@ -197,9 +196,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     whole; texts without words only exact copies. Documents without id come last within a class."""
     digests, texts = class_members(docs)
     rows = digests.groupBy("doc_id", "digest").agg(F.count("*").alias("n")).join(saved(texts), "digest")
-    kept = F.col("stays") & (F.coalesce("doc_id", LAST) == F.col("class_id")) & (F.col("copy") == 1)
+    kept = F.col("stays") & (F.coalesce("doc_id", F.lit(LAST)) == F.col("class_id")) & (F.col("copy") == 1)
     return (rows.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n")))
-            .select("doc_id", F.nullif("class_id", LAST).alias("class_id"), kept.alias("kept")))
+            .select("doc_id", F.nullif("class_id", F.lit(LAST)).alias("class_id"), kept.alias("kept")))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,5 +211,5 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     digest, key = unused_name(docs, "digest"), unused_name(docs, "first_id")
     _, texts = class_members(docs)
     kept = texts.where("stays").select(F.col("digest").alias(digest), F.col("class_id").alias(key))
-    keyed = docs.withColumns({digest: text_digest(whole_text()), key: F.coalesce("doc_id", LAST)})
+    keyed = docs.withColumns({digest: text_digest(whole_text()), key: F.coalesce("doc_id", F.lit(LAST))})
     return keyed.join(kept, [digest, key]).dropDuplicates([digest, key]).select(*docs.columns)

@@ -162,7 +162,7 @@ class QualityModel:
         rows = drawn.mapInArrow(features, "features binary, label int").collect()
         y = np.array([row.label for row in rows])
         self.share = float(y.mean()) if len(y) else 0.5
-        if 0 < self.share < 1:
+        if len(y) and 0 < self.share < 1:
             self.network = Network(np.array([np.frombuffer(row.features, np.float32) for row in rows]), y)
 
     def score(self, docs: DataFrame) -> DataFrame:
