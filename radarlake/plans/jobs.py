@@ -87,7 +87,7 @@ def store_density_frames(spark: SparkSession, data_dir: str, root: str) -> None:
     for name, (fn, value, params) in FRAME_JOBS.items():
         frames = sinks.with_parameters(fn(spark, data_dir).withColumn("value", F.col(value).cast("double")).drop(
             *([] if value == "value" else [value])), **params)
-        sinks.write_by_date(frames, f"{root.rstrip('/')}/{name}")
+        sinks.write_by_date(frames, f"{root.rstrip('/')}/{name}", gather=False)
 
 
 def density_frames_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,23 +142,43 @@ def iff_all_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _run_ingest(spark: SparkSession, data_dir: str, table: str, start, columns: list[str]) -> DataFrame:
+# Most files that one micro-batch of a backlog takes.
+FILES_PER_BATCH = 200
+
+
+def _stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """(folder, file name or None) to stream a landed table from: its own folder of part files, or for a
+    table that is a single file, the folder around it and the exact name (a file can't be streamed itself)."""
+    files = spark.read.parquet(path).inputFiles()
+    name = path.rstrip("/").rsplit("/", 1)[1]
+    if len(files) == 1 and files[0].rsplit("/", 1)[1] == name:
+        return path.rstrip("/").rsplit("/", 1)[0], name
+    return path, None
+
+
+def _run_ingest(spark: SparkSession, data_dir: str, table: str, start, columns: list[str],
+                max_files_per_trigger: int) -> DataFrame:
     root = work_path(spark, f"{table}-ingest")
-    schema = spark.read.parquet(table_path(data_dir, table)).schema
-    # The landing folder holds the table's files; only those named after the table are read.
-    query = start(spark, data_dir, schema, f"{root}/table", f"{root}/checkpoint", file_glob=f"{table}*.parquet")
+    path = table_path(data_dir, table)
+    folder, file_name = _stream_source(spark, path)
+    query = start(spark, folder, spark.read.parquet(path).schema, f"{root}/table", f"{root}/checkpoint",
+                  file_glob=file_name, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table").select(*columns)
 
 
-def incremental_track_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_track_ingest(spark: SparkSession, data_dir: str,
+                             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the landed track-point files into the curated point table and read it back."""
-    return _run_ingest(spark, data_dir, "track_points", streaming.ingest_tracks, POINT_COLUMNS)
+    return _run_ingest(spark, data_dir, "track_points", streaming.ingest_tracks, POINT_COLUMNS,
+                       max_files_per_trigger)
 
 
-def incremental_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_event_ingest(spark: SparkSession, data_dir: str,
+                             max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the landed flight-event files into the de-duplicated event table and read it back."""
-    return _run_ingest(spark, data_dir, "flight_events", streaming.ingest_events, EVENT_COLUMNS_OUT)
+    return _run_ingest(spark, data_dir, "flight_events", streaming.ingest_events, EVENT_COLUMNS_OUT,
+                       max_files_per_trigger)
 
 
 __all__ = ["store_curated_tracks", "store_event_features", "store_arrival_extract", "store_density_frames",

@@ -33,11 +33,15 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet", schema=
 
 
 def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                  options: Mapping[str, str] | None = None) -> None:
-    """Write df partitioned by its date column; overwrite replaces only the dates present in df."""
+                  options: Mapping[str, str] | None = None, gather: bool = True) -> None:
+    """Write df partitioned by its date column; overwrite replaces only the dates present in df.
+
+    gather brings the rows of a date together first, for few files per date (large dates are split by
+    adaptive execution); leave it out where every task holds many rows of few dates anyway."""
     spark = df.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    writer = df.write.mode(mode).partitionBy("date").format(fmt)
+    rows = df.hint("rebalance", "date") if gather else df
+    writer = rows.write.mode(mode).partitionBy("date").format(fmt)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
     writer.save(path)
@@ -53,26 +57,30 @@ def finished_dates(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def run_by_date(spark: SparkSession, root: str, dates: DataFrame,
-                outputs: Mapping[str, Callable[[DataFrame], DataFrame]], fmt: str = "parquet") -> DataFrame:
+                outputs: Mapping[str, Callable[[DataFrame], DataFrame]], fmt: str = "parquet",
+                dates_per_group: int = 7) -> DataFrame:
     """Run a restartable per-date job.
 
     dates: the dates of the input (column date). outputs: name -> function that, given the
     DataFrame of dates still to do, returns the rows to write for those dates (with a date
-    column). Each output goes to root/<name>, partitioned by date; the manifest root/_finished_dates
-    gets the dates only after every output for them is written. fmt: parquet, or csv with a
+    column). Each output goes to root/<name>, partitioned by date. Dates are worked through in groups;
+    the manifest root/_finished_dates gets a group once every output for it is written, so a stopped
+    run loses one group at most. fmt: parquet, or csv with a
     header line. Returns the dates done now."""
     root = root.rstrip("/")
     done = finished_dates(spark, root)
     todo = dates.select("date").where(F.col("date").isNotNull()).distinct()
     if done is not None:
         todo = todo.join(broadcast_if_small(done.select("date")), "date", "left_anti")
-    todo = todo.checkpoint(eager=True)
-    todo_b = broadcast_if_small(todo)
-    for name, build in outputs.items():
-        rows = build(todo_b).join(todo_b, "date", "left_semi")
-        write_by_date(rows, f"{root}/{name}", fmt=fmt, options={"header": "true"} if fmt == "csv" else None)
-    todo.write.mode("append").parquet(f"{root}/{MANIFEST}")
-    return todo
+    # One row per calendar day reaches the driver.
+    days = sorted(row["date"] for row in todo.collect())
+    for first in range(0, len(days), dates_per_group):
+        group = F.broadcast(spark.createDataFrame([(day,) for day in days[first:first + dates_per_group]], "date date"))
+        for name, build in outputs.items():
+            rows = build(group).join(group, "date", "left_semi")
+            write_by_date(rows, f"{root}/{name}", fmt=fmt, options={"header": "true"} if fmt == "csv" else None)
+        group.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    return spark.createDataFrame([(day,) for day in days], "date date")
 
 
 def with_parameters(df: DataFrame, **params) -> DataFrame:

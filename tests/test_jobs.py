@@ -173,3 +173,34 @@ def test_registered_ingest_reads_back_the_whole_table(spark, name):
     else:
         want = events.event_absolute_time(spark, d).select(*jobs.EVENT_COLUMNS_OUT)
     assert_same(got.toPandas(), want.where(F.col("date").isNotNull()).toPandas(), ["src_file", "line_no"])
+
+
+def test_ingest_reads_a_table_of_part_files_in_several_batches(spark):
+    d, root = data_dir("sf0.001"), scratch()
+    for name in ("track_points", "flight_events"):
+        read_table(spark, d, name).repartition(5).write.parquet(f"{root}/{name}.parquet")
+    got = jobs.incremental_track_ingest(spark, root, max_files_per_trigger=2)
+    assert_same(got.toPandas(), tracks.curated_tracks(spark, d).where(F.col("date").isNotNull()).toPandas(),
+                ["src_file", "line_no"])
+    want = events.event_absolute_time(spark, d).where(F.col("date").isNotNull()).select(*jobs.EVENT_COLUMNS_OUT)
+    assert jobs.incremental_event_ingest(spark, root, max_files_per_trigger=2).count() == want.count()
+
+
+def test_interrupted_job_goes_on_with_the_next_group(spark):
+    root = scratch()
+    days = spark.sql("select explode(sequence(date'2025-01-01', date'2025-01-06')) as date")
+    runs = []
+
+    def build(dates):
+        runs.append(dates.count())
+        if len(runs) == 2:
+            raise RuntimeError("stopped")
+        return dates.withColumn("n", F.lit(1))
+
+    with pytest.raises(RuntimeError):
+        sinks.run_by_date(spark, root, days, {"rows": build}, dates_per_group=2)
+    before = files_of(f"{root}/rows")
+    assert sinks.run_by_date(spark, root, days, {"rows": build}, dates_per_group=2).count() == 4
+    after = files_of(f"{root}/rows")
+    assert len(before) == 2 and all(after[name] == time for name, time in before.items())
+    assert spark.read.parquet(f"{root}/rows").count() == 6 and len(after) == 6
