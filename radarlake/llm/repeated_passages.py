@@ -4,7 +4,7 @@ Every byte is removed that lies in a string of 400 bytes which also starts somew
 of the corpus would show these strings as neighbours, but it would hold one suffix per byte. Here
 suffixes are sorted only where neighbours can differ:
 
-1. Each 400-byte string is anchored at its least 128-byte part (by hash). Strings in a row with one anchor
+1. Each 400-byte string is anchored at its least 256-byte part (by hash). Strings in a row with one anchor
    form a run; equal strings sit at equal distance from equal anchors, wherever they occur.
 2. Runs with equal text are repeated as a whole, which settles the inside of every copy.
 3. What is left are runs whose anchor occurs in several surroundings, mostly the ends of copies. Their
@@ -28,7 +28,7 @@ from radarlake.llm.text import read_documents, saved, stored, whole_text
 from radarlake.session import work_path
 
 LENGTH = 400
-ANCHOR = 128
+ANCHOR = 256
 TOKEN = LENGTH // 2
 
 
@@ -131,8 +131,8 @@ def removed_spans(texts: DataFrame) -> DataFrame:
     several = contents.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1")
     open_runs = (contents.join(several, "anchor", "left_semi").groupBy("sample.row")
                  .agg(F.collect_list(F.struct("sample.start", "sample.length")).alias("runs")))
-    ends = repeated_strings(saved(texts.join(open_runs, "row").mapInArrow(
-        suffixes, "row long, start int, lead long, rest long")))
+    ends = repeated_strings(stored(texts.join(open_runs, "row").mapInArrow(
+        suffixes, "row long, start int, lead long, rest long"), "suffixes"))
     copies = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     return (copies.select("row", "start", "length").union(ends.select("row", "start", F.lit(1)))
             .groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
