@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radarlake.llm.text import read_documents, saved, unused_name, whole_text, word_count
+from radarlake.operators.joins import broadcast_if_small
 
 SLICES = 1 << 16
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -84,11 +85,11 @@ def sampling_plan(sized: DataFrame) -> DataFrame:
     by_slice = Window.partitionBy("source").orderBy("slice")
     reached = (sums.withColumn("until", F.sum("words").over(by_slice))
                .withColumn("before", F.col("until") - F.col("words")).withColumnRenamed("source", "of"))
-    ends = (targets.join(reached, F.col("source").eqNullSafe(F.col("of")))
+    ends = saved(targets.join(reached, F.col("source").eqNullSafe(F.col("of")))
             .where((F.col("before") <= F.col("budget")) & (F.col("until") > F.col("budget")))
             .select("of", F.col("slice").alias("end_slice"), "before", "budget"))
     in_order = Window.partitionBy("source").orderBy("key", "doc_id")
-    cutoffs = (sized.join(ends, F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("end_slice")))
+    cutoffs = (sized.join(broadcast_if_small(ends), F.col("source").eqNullSafe(F.col("of")) & (F.col("slice") == F.col("end_slice")))
                .withColumn("until", F.col("before") + F.sum("size").over(in_order))
                .where(F.col("until") - F.col("size") / 2 <= F.col("budget"))
                .groupBy("source").agg(F.max("key").alias("last_key")))
@@ -112,7 +113,7 @@ def mixed_sizes(docs: DataFrame, seed: int = 17) -> DataFrame:
 
     Null texts have size 0 and a null source is a source of its own. Without any word, nothing is taken."""
     sized = sized_documents(docs, seed)
-    plan = sampling_plan(sized).withColumnRenamed("source", "of")
+    plan = broadcast_if_small(sampling_plan(sized).withColumnRenamed("source", "of"))
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
             .select("doc_id", "size", "source_size", "target", (F.col("size") * times_taken(F.col("key"), F.col)).alias("taken")))
 
@@ -129,6 +130,6 @@ def mix_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
     renamed = plan.select(*[F.col(name).alias(names[name]) for name in plan.columns])
     times = times_taken(F.col(names["key"]), lambda name: F.col(names[name]))
     return (docs.withColumn(names["key"], sampling_key(whole_text(), seed))
-            .join(renamed, F.col("source").eqNullSafe(F.col(names["source"])))
+            .join(broadcast_if_small(renamed), F.col("source").eqNullSafe(F.col(names["source"])))
             .withColumn(names["copy"], F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
             .select(*docs.columns))
