@@ -6,10 +6,10 @@ signature at a rate equal to the cell's width, in rising order; a component keep
 agree in a component with the probability of their weighted Jaccard similarity, and most points never
 need to be drawn, since they lie above what the signature already holds.
 
-Bands of components that agree bring texts into one bucket. In each bucket every text is held against
-one leader by the exact overlap of their multisets. Confirmed links merge texts into classes; further
-rounds with new leaders of every class go on between the classes that still share a bucket, until a round
-links nothing.
+Bands of components that agree bring texts into one bucket. Every text is first held against one text of
+its buckets by the exact overlap of their multisets. Confirmed links merge texts into classes; further
+rounds with leaders of several classes go on in the buckets that still hold more than one class, until a
+round links nothing.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 
 from radarlake.llm.batches import RollingHash, mixed, text_pieces, word_runs
 from radarlake.llm.exact_dedup import LAST, text_digest
-from radarlake.llm.text import read_documents, saved, unused_name, whole_text
+from radarlake.llm.text import read_documents, saved, stored, unused_name, whole_text
 
 SHINGLE = 5
 SIMILARITY = 0.8
 # 25 bands of 5 components find a pair of similarity 0.8 with a chance of 0.99995.
 BANDS, BAND_ROWS = 25, 5
 LEADERS = 8
+TASK_PAIRS = 5_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -142,50 +143,57 @@ def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(digests, classes): doc_id and digest of every row of docs, and for each digest (`node`) its class."""
+    """(digests, classes): doc_id and digest of every row of docs, and for each digest its number (`node`),
+    least doc_id and class."""
     signed = saved(docs.select("doc_id", text_digest(whole_text()).alias("digest"), whole_text().alias("text"))
                    .mapInArrow(band_hashes, "doc_id long, digest binary, bands array<long>"))
-    nodes = saved(signed.groupBy(F.col("digest").alias("node")).agg(
-        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first_id"), F.first("bands").alias("bands")))
-    members = nodes.select("node", F.posexplode("bands").alias("place", "band"))
-    shared = members.groupBy("place", "band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(members.join(shared, ["place", "band"]))
-    involved = members.select("node").distinct().join(nodes.select("node", "first_id"), "node")
-    texts = saved(docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("first_id"), whole_text().alias("text"))
-                  .join(involved, "first_id").where(text_digest(F.col("text")) == F.col("node"))
-                  .dropDuplicates(["first_id", "node"]).select("node", "text"))
+    # Numbers stand for digests from here on: the table of buckets has up to BANDS rows for each text.
+    nodes = saved(signed.groupBy("digest").agg(
+        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first_id"), F.first("bands").alias("bands"))
+        .withColumn("node", F.monotonically_increasing_id()))
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = saved(members.join(shared, "band"))
+    involved = members.select("node").distinct().join(nodes.select("node", "digest", "first_id"), "node")
+    texts = stored(docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("first_id"), whole_text().alias("text"))
+                   .join(involved, "first_id").where(text_digest(F.col("text")) == F.col("digest"))
+                   .dropDuplicates(["node"]).select("node", "text"), "compared_texts")
     classes = saved(nodes.select("node", F.col("node").alias("class")))
     tested, turn = None, 0
     while True:
         placed = members.join(classes, "node")
-        # The first round has one leader per bucket, which collapses large groups. Later ones have up to
-        # LEADERS, each of another class, so nearly every pair of classes in a bucket meets.
-        slot = F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)) if turn else F.lit(0)
-        draw = F.xxhash64("node", F.lit(turn)) if turn else F.lit(0)
-        several = placed.groupBy("place", "band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-        leaders = (placed.join(several.where("least != most").select("place", "band"), ["place", "band"])
-                   .groupBy("place", "band", slot.alias("slot"))
-                   .agg(F.min(F.struct(draw.alias("draw"), "node", "class")).alias("leader"))
-                   .select("place", "band", F.col("leader.node").alias("leader"), F.col("leader.class").alias("leader_class")))
-        pairs = (placed.join(leaders, ["place", "band"]).where("class != leader_class")
-                 .select("node", "leader").distinct())
-        pairs = saved(pairs if tested is None else pairs.join(tested, ["node", "leader"], "left_anti"))
-        links = saved(pairs.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
-                      .select("node", "leader", "text", "leader_text").mapInArrow(alike, "node binary, leader binary"))
-        if not links.limit(1).count():
-            return signed.select("doc_id", "digest"), nodes.select("node", "first_id").join(classes, "node")
-        classes = merged(classes, links)
-        tested, turn = pairs if tested is None else saved(tested.union(pairs)), turn + 1
+        if turn:
+            # Up to LEADERS leaders a bucket, each of another class, so nearly every pair of classes meets.
+            several = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+            placed = placed.join(several.where("least != most").select("band"), "band")
+            leaders = (placed.groupBy("band", F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("slot"))
+                       .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class")).alias("leader"))
+                       .select("band", F.col("leader.node").alias("leader"), F.col("leader.class").alias("leader_class")))
+            pairs = (placed.join(leaders, "band").where("class != leader_class").select("node", "leader").distinct()
+                     .join(tested, ["node", "leader"], "left_anti"))
+        else:
+            # At first every text meets one other text, the least of all its buckets. This collapses large groups.
+            least = members.groupBy("band").agg(F.min("node").alias("leader"))
+            pairs = members.join(least, "band").groupBy("node").agg(F.min("leader").alias("leader")).where("node != leader")
+        pairs = saved(pairs)
+        # The rows of pairs are short but costly to compare, so their number decides how many tasks share them.
+        dealt = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
+        links = saved(dealt.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
+                      .select("node", "leader", "text", "leader_text").mapInArrow(alike, "node long, leader long"))
+        if links.limit(1).count():
+            classes = merged(classes, links)
+        elif turn:
+            return signed.select("doc_id", "digest"), nodes.select("node", "digest", "first_id").join(classes, "node")
+        tested, turn = saved(tested.union(pairs)) if turn else pairs, turn + 1
 
 
 def class_members(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(digests, texts): per digest its class_id (least doc_id of the class) and the digest that stays."""
     digests, classes = text_classes(docs)
     classes = saved(classes)
-    least = classes.groupBy("class").agg(F.min(F.struct("first_id", "node")).alias("stays"))
+    least = classes.groupBy("class").agg(F.min(F.struct("first_id", "digest")).alias("stays"))
     return digests, classes.join(least, "class").select(
-        F.col("node").alias("digest"), F.col("stays.first_id").alias("class_id"),
-        (F.col("node") == F.col("stays.node")).alias("stays"))
+        "digest", F.col("stays.first_id").alias("class_id"), (F.col("digest") == F.col("stays.digest")).alias("stays"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
