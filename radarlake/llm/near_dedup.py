@@ -6,15 +6,17 @@ signature at a rate equal to the cell's width, in rising order; a component keep
 agree in a component with the probability of their weighted Jaccard similarity, and most points never
 need to be drawn, since they lie above what the signature already holds.
 
-Bands of components that agree bring texts into one bucket. Every text is first held against one text of
-its buckets by the exact overlap of their multisets. Confirmed links merge texts into classes; further
-rounds with leaders of several classes go on in the buckets that still hold more than one class, until a
-round links nothing.
+Bands of components that agree bring texts into one bucket. Every text is first held against the most
+central text of its buckets by the exact overlap of their multisets. Confirmed links merge texts into
+classes; further rounds with leaders of several classes go on in the buckets that still hold more than one
+class, until a round links nothing. Shingles that no other open text has bound the overlap of a text from
+above, which spares most pairs in groups of loose copies without losing a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -81,20 +83,23 @@ def signatures(n: int, row: np.ndarray, code: np.ndarray, weight: np.ndarray) ->
 
 
 def band_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its id, digest and one hash per band; none for a text without words."""
+    """Per document: its id, digest, number of shingles and one hash per band; none for a text without words."""
     hasher = RollingHash()
     for batch in batches:
         for rows, data, starts in text_pieces(batch.column("text")):
             n = len(starts) - 1
-            lowest = signatures(n, *shingles(hasher, data, starts))
+            row, code, times = shingles(hasher, data, starts)
+            total = np.bincount(row, times, n).astype(np.int64)
+            lowest = signatures(n, row, code, times)
             bits, bands = lowest.view(np.uint64).reshape(n, BANDS, BAND_ROWS), np.arange(BANDS, dtype=np.uint64) * STEP
             for k in range(BAND_ROWS):
                 bands = mixed(bands * STEP + bits[:, :, k])
             sizes = np.where(np.isinf(lowest[:, 0]), 0, BANDS)
             lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
                                              pa.array(bands[sizes > 0].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id")[rows], batch.column("digest")[rows], lists],
-                                             ["doc_id", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id")[rows], batch.column("digest")[rows], pa.array(total), lists],
+                ["doc_id", "digest", "size", "bands"])
 
 
 def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,12 +112,12 @@ def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = pairs.num_rows
             both = pa.concat_arrays([pairs.column("text"), pairs.column("leader_text")])
             (_, data, starts), = text_pieces(both, limit=1 << 62)
-            row, code, count = shingles(hasher, data, starts)
-            total = np.bincount(row % n, count, n)
+            row, code, times = shingles(hasher, data, starts)
+            total = np.bincount(row % n, times, n)
             order = np.lexsort((code, row % n))
-            pair, code, count = (row % n)[order], code[order], count[order]
+            pair, code, times = (row % n)[order], code[order], times[order]
             shared = np.flatnonzero((pair[1:] == pair[:-1]) & (code[1:] == code[:-1]))
-            overlap = np.bincount(pair[shared], np.minimum(count[shared], count[shared + 1]), n)
+            overlap = np.bincount(pair[shared], np.minimum(times[shared], times[shared + 1]), n)
             similar = overlap >= SIMILARITY * (total - overlap)
             yield pa.RecordBatch.from_arrays(
                 [pairs.column("node"), pairs.column("leader")], ["node", "leader"]).filter(pa.array(similar))
@@ -142,40 +147,82 @@ def merged(classes: DataFrame, links: DataFrame) -> DataFrame:
                          .select("node", F.coalesce("new", "class").alias("class")))
 
 
+def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The multiset of each text as rows (node, shingle, times)."""
+    hasher = RollingHash()
+    for batch in batches:
+        for rows, data, starts in text_pieces(batch.column("text")):
+            row, code, times = shingles(hasher, data, starts)
+            node = batch.column("node")[rows].take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([node, pa.array(code.view(np.int64)), pa.array(times.astype(np.int64))],
+                                             ["node", "shingle", "times"])
+
+
+def comparable(members: DataFrame, open_nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of members that may still find a partner among open_nodes, with `common`: how many of a text's
+    `size` shingles occur in any other of these texts. No overlap can be greater than that."""
+    lone = (texts.join(open_nodes, "node").mapInArrow(shingle_rows, "node long, shingle long, times long")
+            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("times").alias("times"))
+            .where("n = 1").groupBy("node").agg(F.sum("times").alias("lone")))
+    common = open_nodes.join(lone, "node", "left").select("node", F.coalesce("lone", F.lit(0)).alias("lone"))
+    return saved(members.join(common, "node").withColumn("common", F.col("size") - F.col("lone")).drop("lone")
+                 .where(F.col("common") >= SIMILARITY * F.col("size")))
+
+
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Every text with one other text: of its buckets' texts the one that shares buckets with most others.
+    That is the text in the middle of a group of copies, so one pass joins most of a large group."""
+    known = members.groupBy("node").agg(F.sum("n").alias("known"))
+    central = (members.join(known, "node").groupBy("band").agg(F.max(F.struct("known", "node")).alias("leader")))
+    return (members.join(central, "band").groupBy("node").agg(F.max("leader").alias("leader"))
+            .select("node", F.col("leader.node").alias("leader")).where("node != leader"))
+
+
+def open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of members, with their class, in buckets that hold several classes."""
+    placed = members.join(classes, "node")
+    several = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
+    return placed.join(several.where("least != most").select("band"), "band")
+
+
+def next_pairs(placed: DataFrame, tested: list[DataFrame], turn: int) -> DataFrame:
+    """Untested pairs of the texts of each bucket with up to LEADERS of them, each of another class, leaving
+    out pairs whose common shingles can't suffice. The leaders change from turn to turn."""
+    draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class", "size", "common")
+    leaders = (placed.groupBy("band", F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("slot"))
+               .agg(F.min(draw).alias("of")).select("band", F.col("of.node").alias("leader"), "of"))
+    most = F.least("common", "of.common")
+    enough = most >= SIMILARITY * (F.col("size") + F.col("of.size") - most)
+    met = placed.alias("p").join(leaders.alias("l"), (F.col("p.band") == F.col("l.band"))
+                                 & (F.col("class") != F.col("of.class")) & enough)
+    pairs = met.select("node", "leader").distinct()
+    for earlier in tested:
+        pairs = pairs.join(earlier, ["node", "leader"], "left_anti")
+    return pairs
+
+
 def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(digests, classes): doc_id and digest of every row of docs, and for each digest its number (`node`),
     least doc_id and class."""
     signed = saved(docs.select("doc_id", text_digest(whole_text()).alias("digest"), whole_text().alias("text"))
-                   .mapInArrow(band_hashes, "doc_id long, digest binary, bands array<long>"))
+                   .mapInArrow(band_hashes, "doc_id long, digest binary, size long, bands array<long>"))
     # Numbers stand for digests from here on: the table of buckets has up to BANDS rows for each text.
     nodes = saved(signed.groupBy("digest").agg(
-        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first_id"), F.first("bands").alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id()))
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(members.join(shared, "band"))
+        F.min(F.coalesce("doc_id", F.lit(LAST))).alias("first_id"), F.first("size").alias("size"),
+        F.first("bands").alias("bands")).withColumn("node", F.monotonically_increasing_id()))
+    members = nodes.select("node", "size", F.explode("bands").alias("band"))
+    members = saved(members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     involved = members.select("node").distinct().join(nodes.select("node", "digest", "first_id"), "node")
     texts = stored(docs.select(F.coalesce("doc_id", F.lit(LAST)).alias("first_id"), whole_text().alias("text"))
                    .join(involved, "first_id").where(text_digest(F.col("text")) == F.col("digest"))
                    .dropDuplicates(["node"]).select("node", "text"), "compared_texts")
     classes = saved(nodes.select("node", F.col("node").alias("class")))
-    tested, turn = None, 0
-    while True:
-        placed = members.join(classes, "node")
-        if turn:
-            # Up to LEADERS leaders a bucket, each of another class, so nearly every pair of classes meets.
-            several = placed.groupBy("band").agg(F.min("class").alias("least"), F.max("class").alias("most"))
-            placed = placed.join(several.where("least != most").select("band"), "band")
-            leaders = (placed.groupBy("band", F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("slot"))
-                       .agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class")).alias("leader"))
-                       .select("band", F.col("leader.node").alias("leader"), F.col("leader.class").alias("leader_class")))
-            pairs = (placed.join(leaders, "band").where("class != leader_class").select("node", "leader").distinct()
-                     .join(tested, ["node", "leader"], "left_anti"))
-        else:
-            # At first every text meets one other text, the least of all its buckets. This collapses large groups.
-            least = members.groupBy("band").agg(F.min("node").alias("leader"))
-            pairs = members.join(least, "band").groupBy("node").agg(F.min("leader").alias("leader")).where("node != leader")
-        pairs = saved(pairs)
+    tested = []
+    for turn in count():
+        if turn == 1:
+            open_nodes = saved(open_buckets(members, classes).select("node").distinct())
+            members = comparable(members, open_nodes, texts)
+        pairs = saved(next_pairs(open_buckets(members, classes), tested, turn) if turn else first_pairs(members))
         # The rows of pairs are short but costly to compare, so their number decides how many tasks share them.
         dealt = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
         links = saved(dealt.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
@@ -184,7 +231,7 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             classes = merged(classes, links)
         elif turn:
             return signed.select("doc_id", "digest"), nodes.select("node", "digest", "first_id").join(classes, "node")
-        tested, turn = saved(tested.union(pairs)) if turn else pairs, turn + 1
+        tested.append(pairs)
 
 
 def class_members(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
