@@ -71,6 +71,12 @@ def track_knn_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return density.knn_frames_fixed_box(_points(spark, data_dir), TRACK_KNN_RESOLUTION, KNN_NEIGHBOURS)
 
 
+def track_knn_density_frames_multi_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute kNN traffic density on the 256 x 256 node grid at k = 4, 16 and 32 (columns value_k4,
+    value_k16, value_k32), all three from one nearest-neighbour search."""
+    return density.knn_frames_fixed_box(_points(spark, data_dir), TRACK_KNN_RESOLUTION, KNN_SMOOTHING)
+
+
 def event_knn_density_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute kNN (k=16) density of all flight events on a 64 x 64 node grid."""
     return density.knn_frames_fixed_box(_event_points(spark, data_dir), EVENT_KNN_RESOLUTION, KNN_NEIGHBOURS)

@@ -18,7 +18,7 @@ from radarlake.plans import events as event_plans
 from radarlake.plans import terminal as terminal_plans
 from radarlake.plans import tracks as track_plans
 from radarlake.session import checkpoint_root, work_path
-from radarlake.sources import iff
+from radarlake.sources import iff, landing
 from radarlake.sources.points import (LINE_KEY, POINT_COLUMNS, TARGET_EVENT_TYPES, distinct_events, distinct_points,
                                       typed_points)
 from radarlake.sources.tables import read_table, table_path
@@ -142,6 +142,20 @@ def iff_all_record_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def land_track_files(spark: SparkSession, path: str, root: str) -> None:
+    """Land a folder of raw track files as the tables track_points and flight_headers below root, which
+    the track queries then take as their data folder."""
+    lines = iff.read_raw_lines(spark, path)
+    split = iff.split_lines(lines, iff.file_versions(lines.where("line_no = 1")))
+    for rec_type, name in ((3, "track_points"), (2, "flight_headers")):
+        landing.landed_records(split, rec_type).write.mode("overwrite").parquet(table_path(root, name))
+
+
+def land_event_files(spark: SparkSession, path: str, root: str) -> None:
+    """Land a folder of flight event files (CSV with a header line) as the table flight_events below root."""
+    landing.read_event_files(spark, path).write.mode("overwrite").parquet(table_path(root, "flight_events"))
+
+
 # Most files that one micro-batch of a backlog takes.
 FILES_PER_BATCH = 200
 
@@ -183,4 +197,4 @@ def incremental_event_ingest(spark: SparkSession, data_dir: str,
 
 __all__ = ["store_curated_tracks", "store_event_features", "store_arrival_extract", "store_density_frames",
            "density_frames_all_days", "store_record_tables", "iff_all_record_types", "incremental_track_ingest",
-           "incremental_event_ingest", "LINE_KEY"]
+           "incremental_event_ingest", "land_track_files", "land_event_files", "LINE_KEY"]

@@ -84,3 +84,14 @@ def test_great_circle_join_at_the_date_line_and_near_a_pole(spark):
     crossed = pairs[(pairs["dist_km"] < radius) & (pairs["waypoint"] == "east") & (pairs["lon"] < 0)]
     assert len(crossed) > 0
     assert_same(got, want.reset_index(drop=True), ["waypoint", "src_file", "line_no"])
+
+
+def test_traffic_surfaces_of_several_neighbour_counts(spark, monkeypatch):
+    monkeypatch.setattr(density, "TRACK_KNN_RESOLUTION", 16)
+    d = data_dir("sf0.01")
+    both = density.track_knn_density_frames_multi_k(spark, d).join(
+        density.track_knn_density_frames(spark, d), ["date", "frame", "iy", "ix"], "full")
+    same = F.col("value_k16").eqNullSafe(F.col("value"))
+    ordered = (F.col("value_k4") >= F.col("value_k16")) & (F.col("value_k16") >= F.col("value_k32"))
+    n, good, filled = both.agg(F.count("*"), F.count_if(same & ordered), F.count_if(F.col("value_k4") > 0)).first()
+    assert n == good and filled > 0
