@@ -7,20 +7,18 @@ agree in a component with the probability of their weighted Jaccard similarity,
 need to be drawn, since they lie above what the signature already holds.
 
 Bands of components that agree bring texts into one bucket. Every text is first held against the most
-central text of its buckets by the exact overlap of their multisets. Confirmed links merge texts into
-classes; further rounds with leaders of several classes go on in the buckets that still hold more than one
-class, until a round links nothing. Shingles that no other open text has bound the overlap of a text from
-above, which spares most pairs in groups of loose copies without losing a link.
+central text of its buckets by the exact overlap of their multisets, and confirmed links merge texts into
+classes. The texts of buckets that still hold more than one class are then settled exactly: two of them can
+only be similar if they share one of their rarest shingles, and every such pair of different classes is compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from radarlake.llm.batches import RollingHash, mixed, text_pieces, word_runs
@@ -31,7 +29,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 25 bands of 5 components find a pair of similarity 0.8 with a chance of 0.99995.
 BANDS, BAND_ROWS = 25, 5
-LEADERS = 8
 TASK_PAIRS = 5_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -158,17 +155,6 @@ def shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["node", "shingle", "times"])
 
 
-def comparable(members: DataFrame, open_nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The rows of members that may still find a partner among open_nodes, with `common`: how many of a text's
-    `size` shingles occur in any other of these texts. No overlap can be greater than that."""
-    lone = (texts.join(open_nodes, "node").mapInArrow(shingle_rows, "node long, shingle long, times long")
-            .groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("times").alias("times"))
-            .where("n = 1").groupBy("node").agg(F.sum("times").alias("lone")))
-    common = open_nodes.join(lone, "node", "left").select("node", F.coalesce("lone", F.lit(0)).alias("lone"))
-    return saved(members.join(common, "node").withColumn("common", F.col("size") - F.col("lone")).drop("lone")
-                 .where(F.col("common") >= SIMILARITY * F.col("size")))
-
-
 def first_pairs(members: DataFrame) -> DataFrame:
     """Every text with one other text: of its buckets' texts the one that shares buckets with most others.
     That is the text in the middle of a group of copies, so one pass joins most of a large group."""
@@ -185,20 +171,37 @@ def open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     return placed.join(several.where("least != most").select("band"), "band")
 
 
-def next_pairs(placed: DataFrame, tested: list[DataFrame], turn: int) -> DataFrame:
-    """Untested pairs of the texts of each bucket with up to LEADERS of them, each of another class, leaving
-    out pairs whose common shingles can't suffice. The leaders change from turn to turn."""
-    draw = F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "class", "size", "common")
-    leaders = (placed.groupBy("band", F.pmod(F.xxhash64("class", F.lit(turn)), F.lit(LEADERS)).alias("slot"))
-               .agg(F.min(draw).alias("of")).select("band", F.col("of.node").alias("leader"), "of"))
-    most = F.least("common", "of.common")
-    enough = most >= SIMILARITY * (F.col("size") + F.col("of.size") - most)
-    met = placed.alias("p").join(leaders.alias("l"), (F.col("p.band") == F.col("l.band"))
-                                 & (F.col("class") != F.col("of.class")) & enough)
-    pairs = met.select("node", "leader").distinct()
-    for earlier in tested:
-        pairs = pairs.join(earlier, ["node", "leader"], "left_anti")
-    return pairs
+def possible_pairs(open_nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair of texts of different classes among open_nodes (node, class, size) that may be similar enough.
+
+    All shingles have one order, rarest first. Two texts can't share more than either of them has from their
+    first common shingle on (`rest`), so similar texts meet in one of their rarest shingles. At each
+    shingle, the texts of its most frequent class meet only those of other classes, never each other."""
+    rows = texts.join(open_nodes.select("node"), "node").mapInArrow(
+        shingle_rows, "node long, shingle long, times long")
+    shared = rows.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    onward = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("shingle"))
+    rare = saved(rows.join(shared, "shingle").withColumn("rest", F.sum("times").over(onward)).join(open_nodes, "node")
+                 .where(F.col("rest") >= SIMILARITY * F.col("size")).select("shingle", "node", "class", "size", "rest"))
+    main = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+            .agg(F.max(F.struct("n", "class")).alias("most"), F.count("*").alias("classes"))
+            .where("classes > 1").select("shingle", F.col("most.class").alias("main")))
+    placed = rare.join(main, "shingle")
+    most = F.least("p.rest", "q.rest")
+    met = placed.where("class != main").alias("p").join(placed.alias("q"), (
+        F.col("p.shingle") == F.col("q.shingle")) & (F.col("p.class") != F.col("q.class"))
+        & ((F.col("q.class") == F.col("q.main")) | (F.col("p.node") < F.col("q.node")))
+        & (most >= SIMILARITY * (F.col("p.size") + F.col("q.size") - most)))
+    return met.select(F.least("p.node", "q.node").alias("node"), F.greatest("p.node", "q.node").alias("leader")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (node, leader) whose texts are similar enough."""
+    pairs = saved(pairs)
+    # The rows of pairs are short but costly to compare, so their number decides how many tasks share them.
+    dealt = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
+    return saved(dealt.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
+                 .select("node", "leader", "text", "leader_text").mapInArrow(alike, "node long, leader long"))
 
 
 def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -217,21 +220,10 @@ def text_classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .join(involved, "first_id").where(text_digest(F.col("text")) == F.col("digest"))
                    .dropDuplicates(["node"]).select("node", "text"), "compared_texts")
     classes = saved(nodes.select("node", F.col("node").alias("class")))
-    tested = []
-    for turn in count():
-        if turn == 1:
-            open_nodes = saved(open_buckets(members, classes).select("node").distinct())
-            members = comparable(members, open_nodes, texts)
-        pairs = saved(next_pairs(open_buckets(members, classes), tested, turn) if turn else first_pairs(members))
-        # The rows of pairs are short but costly to compare, so their number decides how many tasks share them.
-        dealt = pairs.repartition(pairs.count() // TASK_PAIRS + 1)
-        links = saved(dealt.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
-                      .select("node", "leader", "text", "leader_text").mapInArrow(alike, "node long, leader long"))
-        if links.limit(1).count():
-            classes = merged(classes, links)
-        elif turn:
-            return signed.select("doc_id", "digest"), nodes.select("node", "digest", "first_id").join(classes, "node")
-        tested.append(pairs)
+    classes = merged(classes, similar_pairs(first_pairs(members), texts))
+    open_nodes = saved(open_buckets(members, classes).select("node", "class", "size").distinct())
+    classes = merged(classes, similar_pairs(possible_pairs(open_nodes, texts), texts))
+    return signed.select("doc_id", "digest"), nodes.select("node", "digest", "first_id").join(classes, "node")
 
 
 def class_members(docs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -105,6 +105,20 @@ def test_near_duplicates_share_a_class(odd_docs):
     assert near_dedup.drop_near_duplicates(odd_docs).columns == odd_docs.columns
 
 
+def test_near_duplicates_are_found_among_many_loose_copies(spark):
+    # Made-up texts: 253 loose copies of one text, any two of them less than 0.8 alike, and close copies of three.
+    def edited(text, places, name):
+        return [f"{name}-{at}" if at in places else word for at, word in enumerate(text)]
+
+    base = [f"word{i}" for i in range(7 * 69)]
+    texts = [edited(base, {69 * k + 3 * ((a + b * k) % 23) for k in range(7)}, f"{a}-{b}")
+             for a in range(0, 22, 2) for b in range(23)]
+    texts += [edited(texts[i], range(20, 480, 53), "copy") for i in (50, 100, 200)]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {row.doc_id: row.class_id for row in near_dedup.near_duplicate_classes(docs).collect()}
+    assert found == {i: i for i in range(253)} | {253: 50, 254: 100, 255: 200}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     code = rng.integers(0, 2 ** 63, 300).astype(np.uint64)
