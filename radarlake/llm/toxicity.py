@@ -1,8 +1,9 @@
 """Toxicity: a linear classifier over character n-grams, scaled by naive Bayes log-count ratios.
 
-The ratio of an n-gram compares how often toxic and other labelled documents contain it; it is counted
-over all labelled documents. A logistic regression then weighs the present n-grams, each scaled by its
-ratio. N-grams share a fixed number of hashed places, and only the places that tell the classes apart
+N-grams of several lengths count on a log scale: one that occurs once, twice or four times has one,
+two or three features, so a word that is harmless once may tell when repeated. The ratio of a feature compares how often
+toxic and other labelled documents have it; it is counted over all labelled documents. A logistic
+regression then weighs the present features, each scaled by its ratio. N-grams share a fixed number of hashed places, and only the places that tell the classes apart
 keep a weight, so a few telling words count however long the text around them is.
 """
 
@@ -20,8 +21,11 @@ from radarlake.llm.labels import held_out, labelled_texts, sample, training_labe
 from radarlake.llm.quality_model import probability
 from radarlake.llm.text import read_documents
 
-LENGTH = 5
-PLACES = 1 << 18
+LENGTHS = (5, 7, 10)
+# Features of an n-gram: it occurs at least 1, 2 and 4 times. Each level has its own hashed places.
+LEVELS = 3
+LEVEL_PLACES = 1 << 19
+PLACES = LEVELS * LEVEL_PLACES
 # Least difference between the classes for a place to keep a weight, in standard errors. With 5, chance
 # alone passes none of the places.
 LEAST_EVIDENCE = 5.0
@@ -31,16 +35,22 @@ THRESHOLD = 0.5
 
 
 def present(hasher: RollingHash, data: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None = None) -> np.ndarray:
-    """row * PLACES + place of every n-gram present in a row, each once, in order.
+    """row * PLACES + place of every feature present in a row, each once, in order.
 
     Case is ignored for ASCII letters. With wanted (one truth value per place), only these places."""
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
-    place = (hasher.windows(hasher.sums(lower[data]), LENGTH) % np.uint64(PLACES)).astype(np.int64)
-    at = np.flatnonzero(wanted[place]) if wanted is not None else np.arange(len(place))
-    row = np.searchsorted(starts, at, "right") - 1
-    inside = at + LENGTH <= starts[row + 1]
-    return np.unique(row[inside] * PLACES + place[at[inside]])
+    sums, found = hasher.sums(lower[data]), []
+    useful = wanted.reshape(LEVELS, LEVEL_PLACES).any(0) if wanted is not None else None
+    for length in LENGTHS:
+        place = (hasher.windows(sums, length) % np.uint64(LEVEL_PLACES)).astype(np.int64)
+        at = np.flatnonzero(useful[place]) if useful is not None else np.arange(len(place))
+        row = np.searchsorted(starts, at, "right") - 1
+        inside = at + length <= starts[row + 1]
+        found.append(row[inside] * PLACES + place[at[inside]])
+    first, times = np.unique(np.concatenate(found), return_counts=True)
+    features = np.sort(np.concatenate([first[times >= 1 << level] + level * LEVEL_PLACES for level in range(LEVELS)]))
+    return features[wanted[features % PLACES]] if wanted is not None else features
 
 
 def place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +74,8 @@ def log_count_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     counts = np.zeros((2, PLACES + 1))
     summed = (labelled_texts(docs, labels).mapInArrow(place_counts, "place int, other long, toxic long")
               .groupBy("place").agg(F.sum("other"), F.sum("toxic")))
-    for place, other, toxic in summed.toLocalIterator():
-        counts[:, place] = other, toxic
+    place, other, toxic = (column.to_numpy() for column in summed.toArrow().columns)
+    counts[:, place] = other, toxic
     counts, total = counts[:, :-1], counts[:, -1:] + 2
     share, pooled = (counts + 1) / total, (counts.sum(0) + 2) / total.sum()
     evidence = (share[1] - share[0]) / np.sqrt(pooled * (1 - np.minimum(pooled, 0.999)) * (1 / total).sum())
@@ -114,7 +124,9 @@ class ToxicityModel:
         if len(y) and 0 < y.mean() < 1:
             lists = table.column("places").combine_chunks()
             rows = np.repeat(np.arange(len(y)), np.asarray(lists.value_lengths()))
-            self.weights, self.bias = fitted(rows, np.asarray(lists.flatten()), y, ratios)
+            used = np.flatnonzero(wanted)
+            places = np.searchsorted(used, np.asarray(lists.flatten()))
+            self.weights[used], self.bias = fitted(rows, places, y, ratios[used])
         elif len(y):
             self.bias = 50.0 if y[0] else -50.0
 
