@@ -34,6 +34,10 @@ PATTERN = re.compile(r"""
   | (?P<phone>(?<![\w+])\+\d{1,3}[ ]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d))
 """, re.VERBOSE | re.ASCII)
+# Enough digits for every card number that starts within a match.
+CARD_DIGITS = re.compile(r"\d(?:[ -]?\d){12,36}", re.ASCII)
+# How card numbers are usually written: in one piece, in fours, or as 4-6-5 and 4-6-4.
+USUAL_CARD = re.compile(r"\d+|\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{3})?|\d{4}[ -]\d{6}[ -]\d{4,5}", re.ASCII)
 
 
 def permuted(value: int, size: int, key: bytes, kind: str) -> int:
@@ -122,15 +126,53 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return respelled(value, key, kind)
 
 
+def candidates(kind: str, text: str, start: int, end: int, stop: int) -> list[tuple[int, int]]:
+    """Spans that may hold the value where the pattern matched start to end, likeliest first.
+
+    The pattern takes neighbouring groups of digits or letters along, so cards are sought at every start and
+    length at the borders of groups, and accounts and phone numbers at every shorter length."""
+    if kind == "card":
+        groups = [group.span() for group in re.finditer(r"[0-9]+", text[start:CARD_DIGITS.match(text, start, stop).end()])]
+        found = []
+        for i, (first, _) in enumerate(groups):
+            digits = 0
+            for left, right in groups[i:]:
+                digits += right - left
+                # The last group may go on behind the digits looked at.
+                whole = start + right == stop or not text[start + right:start + right + 1].isdigit()
+                if 13 <= digits <= 19 and whole and start + first < end:
+                    found.append((not USUAL_CARD.fullmatch(text, start + first, start + right), -digits,
+                                  start + first, start + right))
+        return [(first, last) for _, _, first, last in sorted(found)]
+    if kind in ("account", "phone"):
+        borders = [at for at in range(start + 1, end) if not text[at].isalnum() and text[at - 1].isalnum()]
+        least = 12 if kind == "account" else 8
+        return [(start, at) for at in [end, *reversed(borders)] if sum(map(str.isalnum, text[start:at])) >= least]
+    return [(start, end)]
+
+
+def values(text: str, key: bytes, start: int, stop: int) -> Iterator[tuple[int, int, str]]:
+    """(start, end, pseudonym) of every value of text between start and stop, in order."""
+    while match := PATTERN.search(text, start, stop):
+        first, last = match.span(match.lastgroup)
+        for left, right in candidates(match.lastgroup, text, first, last, stop):
+            new = pseudonym(match.lastgroup, text[left:right], key)
+            if new is not None:
+                yield from values(text, key, first, left)
+                yield left, right, new
+                start = right
+                break
+        else:
+            # Another value may begin at the next group inside the match.
+            start = next((at for at in range(first + 1, last) if not text[at].isalnum()), last)
+
+
 def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
     """(text with pseudonyms, number of values replaced)."""
     parts, done, count = [], 0, 0
-    for match in PATTERN.finditer(text):
-        new = pseudonym(match.lastgroup, match[match.lastgroup], key)
-        if new is not None:
-            start, end = match.span(match.lastgroup)
-            parts += text[done:start], new
-            done, count = end, count + 1
+    for start, end, new in values(text, key, 0, len(text)):
+        parts += text[done:start], new
+        done, count = end, count + 1
     return ("".join([*parts, text[done:]]), count) if count else (text, 0)
 
 
