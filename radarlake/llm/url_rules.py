@@ -1,8 +1,8 @@
 """URL filters: explicit host and path rules, and association rules mined from URL tokens.
 
 Explicit rules decide first; the longest fitting one wins. For all other URLs, FP-growth has mined
-combinations of URL tokens that go with blocked URLs. Rules with enough support and confidence are kept
-in an inverted index under their rarest token, so a URL meets only the rules that could match it.
+combinations of URL tokens that go with blocked URLs, and single tokens are counted one by one. Rules with
+enough confidence are kept in an inverted index under their rarest token, so a URL meets only the rules that could match it.
 """
 
 from __future__ import annotations
@@ -60,8 +60,10 @@ def ruled(urls: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 
 
 def url_tokens() -> Column:
-    """Distinct tokens of host and path: labels of the host, and steps of the path that aren't numbers."""
-    steps = F.concat(F.transform(F.split("host", r"\."), lambda x: F.concat(F.lit("host:"), x)),
+    """Distinct tokens of host and path: labels of the host, their parts between hyphens, and steps of the path that
+    aren't numbers."""
+    labels = F.concat(F.split("host", r"\."), F.split("host", "[.-]"))
+    steps = F.concat(F.transform(labels, lambda x: F.concat(F.lit("host:"), x)),
                      F.transform(F.split(F.lower("path"), "/"), lambda x: F.concat(F.lit("path:"), x)))
     return F.array_distinct(F.filter(steps, lambda x: ~x.rlike(r"^(host:|path:[0-9]*(\.\w+)?)$")))
 
@@ -69,18 +71,21 @@ def url_tokens() -> Column:
 def mined_rules(labelled: DataFrame, support: float = 0.001, confidence: float = 0.9) -> DataFrame:
     """(token, tokens) index of the token combinations that go with blocked URLs.
 
-    labelled: (tokens, blocked). A combination is kept if it occurs together with the label in `support`
-    of all URLs and the label follows it with `confidence`; URLs not known as blocked count against it."""
+    labelled: (tokens, blocked). A single token is kept if the label follows it with `confidence`, however rare
+    it is, so a site stays blocked as the table grows. A combination must also occur together with the
+    label in `support` of all URLs. URLs not known as blocked count against both."""
+    single = saved(labelled.select(F.explode("tokens").alias("token"), "blocked").groupBy("token")
+                   .agg(F.count("*").alias("freq"), F.count_if("blocked").alias("together")))
+    telling = single.where(F.col("together") >= confidence * F.col("freq")).select(F.array("token").alias("tokens"))
     baskets = labelled.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED)))
                               .otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     frequent = saved(model.freqItemsets)
-    found = frequent.where(F.array_contains("items", BLOCKED) & (F.size("items") > 1)).select(
+    found = frequent.where(F.array_contains("items", BLOCKED) & (F.size("items") > 2)).select(
         F.array_sort(F.array_remove("items", BLOCKED)).alias("tokens"), F.col("freq").alias("together"))
     alone = frequent.select(F.array_sort("items").alias("tokens"), "freq")
     kept = found.join(alone, "tokens").where(F.col("together") >= confidence * F.col("freq")).select("tokens")
-    single = frequent.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return (kept.select("tokens", F.explode("tokens").alias("token")).join(single, "token")
+    return (kept.union(telling).select("tokens", F.explode("tokens").alias("token")).join(single, "token")
             .groupBy("tokens").agg(F.min(F.struct("freq", "token")).alias("rarest"))
             .select("rarest.token", "tokens"))
 
