@@ -155,8 +155,8 @@ def judged(docs: DataFrame, references: dict, limits: Limits = Limits(), name: s
     """docs with one more column `name`: a struct of n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, class_distance, word_distance, base_failed and kept.
 
-    A document in a language without reference (or without language) is held against every
-    reference and judged by the nearest; with no reference at all, only the base rules decide.
+    A document without language is held against every reference and judged by the nearest. In a language
+    without reference, no distance tells good texts from bad, so only the base rules decide.
     Empty and null texts have no words, so they fail the base rules."""
 
     def distance(row: Column, kind: int) -> Column:
@@ -167,7 +167,7 @@ def judged(docs: DataFrame, references: dict, limits: Limits = Limits(), name: s
         if not references:
             return F.lit(None).cast("double")
         known = [to(language) for language in references]
-        nearest = F.least(*known) if len(known) > 1 else known[0]
+        nearest = F.when(F.col("lang").isNull(), F.least(*known) if len(known) > 1 else known[0])
         for language in references:
             nearest = F.when(F.col("lang") == language, to(language)).otherwise(nearest)
         return nearest
