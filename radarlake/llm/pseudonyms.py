@@ -112,6 +112,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         return ".".join(str(x) for x in permuted(int.from_bytes(bytes(parts)), 1 << 32, key, kind).to_bytes(4))
     if kind == "date":
         form = "%Y-%m-%d" if value[4] == "-" else "%d.%m.%Y" if value[2] == "." else "%m/%d/%Y"
+        if form == "%m/%d/%Y" and int(value[:2]) > 12:
+            form = "%d/%m/%Y"
         try:
             day = datetime.datetime.strptime(value, form).toordinal()
         except ValueError:

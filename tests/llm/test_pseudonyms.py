@@ -1,3 +1,5 @@
+import datetime
+
 import pytest
 
 from radarlake.llm.pseudonyms import pseudonymised
@@ -13,3 +15,9 @@ def test_values_next_to_other_groups_are_replaced(value, text):
     alone, _ = pseudonymised(value, b"key")
     assert alone != value
     assert pseudonymised(text.format(value), b"key") == (text.format(alone), 1)
+
+
+def test_dates_with_the_day_first_keep_their_order():
+    new = [pseudonymised(f"{day}/12/1980", b"key") for day in range(13, 32)]
+    assert all(count == 1 and datetime.datetime.strptime(text, "%d/%m/%Y") for text, count in new)
+    assert pseudonymised("31/02/1980 and 13/13/1980", b"key")[1] == 0
