@@ -1,4 +1,8 @@
-from radarlake.llm.toxicity import ToxicityModel
+import os
+
+from pyspark.sql import functions as F
+
+from radarlake.llm.toxicity import ToxicityModel, document_toxicity
 
 
 def test_repetition_tells_toxic_documents_apart(spark):
@@ -9,3 +13,12 @@ def test_repetition_tells_toxic_documents_apart(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, label int")
     scores = {row.doc_id: row.score for row in ToxicityModel(docs, labels).score(docs).collect()}
     assert all((scores[i] > 0.5) == bool(i % 2) for i in range(300, 400))
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels, docs = (spark.read.parquet(f"{data}/{name}.parquet") for name in ("labels", "documents"))
+    toxic = labels.where("toxic = 1").select("doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    found = document_toxicity(spark, data).where("held_out").join(toxic, "doc_id").groupBy("lang").agg(F.avg("predicted"))
+    recall = dict(found.collect())
+    assert set(recall) == {"de", "en", "es", "fr"} and min(recall.values()) > 0.7
