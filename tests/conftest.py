@@ -1,17 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from radarlake.session import build_session
 
-TABLES = ("track_points", "flight_headers", "flight_events", "iff_lines", "waypoints")
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale (sf0.001, sf0.01, sf0.1, or odd) below TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():

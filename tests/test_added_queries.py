@@ -6,8 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 from radarlake.functions.columns import day_start
 from radarlake.functions.geo import EARTH_RADIUS_KM
 from radarlake.operators.spatial import points_within_km_of_sites

@@ -8,8 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 from radarlake import sinks
 from radarlake.plans import events, jobs, raw_files, terminal, tracks
 from radarlake.sources.points import POINT_COLUMNS, typed_points

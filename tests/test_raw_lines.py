@@ -57,7 +57,7 @@ def test_track_lines_round_trip(spark):
     """Track points written back as version-2.15 record lines parse to the same typed values."""
     from pyspark.sql import functions as F
 
-    from conftest import data_dir
+    from compare import data_dir
     from radarlake.sources.tables import read_table
 
     raw = read_table(spark, data_dir("odd"), "track_points")

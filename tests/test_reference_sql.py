@@ -5,8 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duck
-from conftest import data_dir
+from compare import assert_same, data_dir, duck
 from radarlake.plans import density, events, raw_files, spatial, terminal, tracks
 from radarlake.plans.reference import reference_sql
 

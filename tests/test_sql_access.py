@@ -7,8 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same
-from conftest import data_dir
+from compare import assert_same, data_dir
 from radarlake.functions.sql import run_sql
 from radarlake.plans import spatial, tracks
 from radarlake.sources.tables import read_callsign_list, read_table
