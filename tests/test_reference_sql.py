@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, data_dir, duck
-from radarlake.plans import density, events, raw_files, spatial, terminal, tracks
+from radarlake.plans import density, events, flights, raw_files, spatial, terminal, tracks
 from radarlake.plans.reference import reference_sql
 
 # query name -> (function, key columns of its result)
@@ -37,6 +37,12 @@ QUERIES = {
     "preceding_event_counts": (events.preceding_event_counts, ["src_file", "line_no", "ev_type"]),
     "preceding_event_counts_per_callsign": (events.preceding_event_counts_per_callsign, ["src_file", "line_no", "ev_type"]),
     "event_feature_table": (events.event_feature_table, ["src_file", "line_no"]),
+    "event_hotspots": (events.event_hotspots, ["src_file", "line_no"]),
+    "separation_losses": (flights.separation_losses, ["flt_a", "flt_b"]),
+    "flight_summary": (flights.flight_summary, ["flt_key"]),
+    "flight_legs": (flights.flight_legs, ["ac_id", "leg"]),
+    "event_last_waypoint": (flights.event_last_waypoint, ["src_file", "line_no"]),
+    "waypoint_counts_by_second": (flights.waypoint_counts_by_second, ["waypoint", "t"]),
     "flow_classification": (terminal.flow_classification, ["date", "ac_id"]),
     "flow_sizes": (terminal.flow_sizes, ["date", "flow"]),
     "arrival_waypoint_extract": (terminal.arrival_waypoint_extract, ["waypoint", "src_file", "line_no"]),
