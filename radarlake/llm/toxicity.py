@@ -2,9 +2,12 @@
 
 N-grams of several lengths count on a log scale: one that occurs once, twice or four times has one,
 two or three features, so a word that is harmless once may tell when repeated. The ratio of a feature compares how often
-toxic and other labelled documents have it; it is counted over all labelled documents. A logistic
-regression then weighs the present features, each scaled by its ratio. N-grams share a fixed number of hashed places, and only the places that tell the classes apart
+toxic and other labelled documents have it. A logistic regression then weighs the present features, each scaled
+by its ratio. N-grams share a fixed number of hashed places, and only the places that tell the classes apart
 keep a weight, so a few telling words count however long the text around them is.
+
+Both steps learn from one sample of labelled documents, bounded by TRAINING_ROWS, so training costs the same however
+many documents are scored.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from radarlake.llm.batches import RollingHash, text_pieces
 from radarlake.llm.labels import held_out, labelled_texts, sample, training_labels
 from radarlake.llm.quality_model import probability
-from radarlake.llm.text import read_documents
+from radarlake.llm.text import read_documents, saved
 
 LENGTHS = (5, 7, 10)
 # Features of an n-gram: it occurs at least 1, 2 and 4 times. Each level has its own hashed places.
@@ -29,8 +32,10 @@ PLACES = LEVELS * LEVEL_PLACES
 # Least difference between the classes for a place to keep a weight, in standard errors. With 5, chance
 # alone passes none of the places.
 LEAST_EVIDENCE = 5.0
-# Most documents of each class that the weights are fitted on.
+# Most documents of each class that the model learns from, and the tasks that share them. Each task reports the
+# counts of its own documents, so few tasks keep the reports few.
 TRAINING_ROWS = 5_000
+TRAINING_TASKS = 12
 THRESHOLD = 0.5
 
 
@@ -69,10 +74,10 @@ def place_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       pa.array(counts[1][used])], ["place", "other", "toxic"])
 
 
-def log_count_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
+def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """Naive Bayes ratio of each place that is clearly more frequent in toxic documents, zero elsewhere."""
     counts = np.zeros((2, PLACES + 1))
-    summed = (labelled_texts(docs, labels).mapInArrow(place_counts, "place int, other long, toxic long")
+    summed = (labelled.mapInArrow(place_counts, "place int, other long, toxic long")
               .groupBy("place").agg(F.sum("other"), F.sum("toxic")))
     place, other, toxic = (column.to_numpy() for column in summed.toArrow().columns)
     counts[:, place] = other, toxic
@@ -100,11 +105,14 @@ def fitted(rows: np.ndarray, places: np.ndarray, labels: np.ndarray, ratios: np.
 
 
 class ToxicityModel:
-    """labels: (doc_id, label), 1 for toxic, one row per document. Without labels of both classes every
+    """Learns from at most TRAINING_ROWS documents of each class.
+
+    labels: (doc_id, label), 1 for toxic, one row per document. Without labels of both classes every
     score is the share of toxic documents (0 without labels)."""
 
     def __init__(self, docs: DataFrame, labels: DataFrame):
-        ratios = log_count_ratios(docs, labels)
+        drawn = saved(labelled_texts(docs, F.broadcast(sample(labels, TRAINING_ROWS))).repartition(TRAINING_TASKS))
+        ratios = log_count_ratios(drawn)
         wanted = ratios != 0
 
         def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +125,6 @@ class ToxicityModel:
                                                       pa.array((found % PLACES).astype(np.int32)))
                     yield pa.RecordBatch.from_arrays([places, batch.column("label")[rows]], ["places", "label"])
 
-        drawn = labelled_texts(docs, F.broadcast(sample(labels, TRAINING_ROWS)))
         table = drawn.mapInArrow(telling, "places array<int>, label int").toArrow()
         y = table.column("label").to_numpy()
         self.weights, self.bias = np.zeros(PLACES), -50.0
