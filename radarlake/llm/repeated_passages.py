@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarlake.llm.batches import RollingHash, text_pieces
-from radarlake.llm.text import read_documents, saved, stored, whole_text
+from radarlake.llm.text import read_documents, stored, whole_text
 from radarlake.session import work_path
 
 LENGTH = 400
@@ -112,11 +112,22 @@ def equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield from marked(held, False)
 
 
-def repeated_strings(sorted_by: DataFrame) -> DataFrame:
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """df stored, and the disk space of the shuffles that led to it given back.
+
+    Spark removes shuffle files once the driver's garbage collection finds them unused, which may take longer than
+    the whole job."""
+    found = stored(df, name)
+    df.sparkSession._jvm.java.lang.System.gc()
+    return found
+
+
+def repeated_strings(suffix_table: DataFrame) -> DataFrame:
     """(row, start) of the suffixes that equal another one."""
     order = ["lead", "rest", "row", "start"]
-    found = saved(sorted_by.repartitionByRange(*order).sortWithinPartitions(*order)
-                  .mapInArrow(equal_neighbours, "row long, start int, lead long, rest long, border boolean"))
+    found = kept(suffix_table.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .mapInArrow(equal_neighbours, "row long, start int, lead long, rest long, border boolean")
+                 .withColumns({name: F.when(F.col("border"), F.col(name)) for name in ("lead", "rest")}), "equal_strings")
     borders = found.where("border").select(*order).distinct()
     met = borders.groupBy("lead", "rest").agg(F.count("*").alias("n")).where("n > 1")
     return found.where("not border").select("row", "start").union(borders.join(met, ["lead", "rest"]).select("row", "start"))
@@ -124,15 +135,17 @@ def repeated_strings(sorted_by: DataFrame) -> DataFrame:
 
 def removed_spans(texts: DataFrame) -> DataFrame:
     """(row, spans) for texts (row, text): spans are (start, length) of consecutive repeated strings."""
-    runs = stored(texts.select("row", "text").mapInArrow(
-        text_runs, "row long, start int, length int, anchor long, content long"), "text_runs")
-    contents = saved(runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("sample")))
+    every_run = texts.select("row", "text").mapInArrow(text_runs, "row long, start int, length int, anchor long, content long")
+    # Most anchors occur once and can't be part of a repetition. Finding the runs twice is cheaper than keeping all.
+    anchors = kept(every_run.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "anchors")
+    runs = kept(every_run.join(anchors, "anchor", "left_semi"), "text_runs")
+    contents = kept(runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("row", "start", "length")).alias("sample")), "contents")
     several = contents.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1")
     open_runs = (contents.join(several, "anchor", "left_semi").groupBy("sample.row")
                  .agg(F.collect_list(F.struct("sample.start", "sample.length")).alias("runs")))
-    ends = repeated_strings(stored(texts.join(open_runs, "row").mapInArrow(
-        suffixes, "row long, start int, lead long, rest long"), "suffixes"))
+    ends = repeated_strings(texts.join(kept(open_runs, "open_runs"), "row").mapInArrow(
+        suffixes, "row long, start int, lead long, rest long"))
     copies = runs.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"], "left_semi")
     return (copies.select("row", "start", "length").union(ends.select("row", "start", F.lit(1)))
             .groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("spans")))
@@ -173,6 +186,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", whole_text().alias("text"))
      .repartition(parts, "row").write.option("path", path).option("compression", "zstd")
      .bucketBy(parts, "row").sortBy("row").saveAsTable(table))
+    spark._jvm.java.lang.System.gc()
     texts = spark.table(table)
     return texts.join(removed_spans(texts), "row", "left").select("doc_id", "text", "spans").mapInArrow(
         without_spans, "doc_id long, kept binary, n_removed long, n_spans long")
