@@ -1,7 +1,8 @@
 """Personal data replaced by pseudonyms of the same format.
 
 Card numbers, bank accounts, phone numbers, network addresses, mail addresses, secrets and dates are found
-by pattern and checked (check digits, ranges, calendar), so ordinary numbers stay as they are. Each value is then
+by pattern and checked (issuer, grouping, check digits, ranges, calendar), so ordinary numbers stay as they are.
+Phone numbers need a country code, or an area code in the form (555) 123-4567 or 555-123-4567. Each value is then
 permuted among all values of its format by a Feistel network under a secret key: digits stay digits,
 letters stay letters, separators stay in place, and check digits are made valid again. Equal values get equal
 pseudonyms in every document, so records stay linked; without the key they can't be turned back.
@@ -32,8 +33,18 @@ PATTERN = re.compile(r"""
   | (?P<address>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d))
   | (?P<account>\b[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
   | (?P<phone>(?<![\w+])\+\d{1,3}[ ]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\d))
+  | (?P<local>(?<![\w(])\(\d{3}\)[ ]?\d{3}[ .-]\d{4}(?![\d-])|(?<![\w.+-])[2-9]\d\d-\d{3}-\d{4}(?![\w-]))
   | (?P<card>(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d]|-\d))
 """, re.VERBOSE | re.ASCII)
+# Leading digits of the card networks with the lengths that they issue, so that a number which merely has a valid
+# check digit, as every tenth does, isn't taken for a card: Visa, Mastercard (two ranges), American Express,
+# Diners Club, JCB, Discover, UnionPay and Maestro. Four digits tell each network.
+ISSUED = re.compile(r"""
+    4(?:\d{12}|\d{15}|\d{18}) | 5[1-5]\d{14} | (?:222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12} | 3[47]\d{13}
+  | 3(?:0[0-5]|[689]\d)\d{11} | 35(?:2[89]|[3-8]\d)\d{12} | (?:6011|64[4-9]\d|65\d\d)\d{12} | 62\d{14,17}
+  | (?:5018|5020|5038|5893|6304|6759|676[1-3])\d{9,15}
+""", re.VERBOSE | re.ASCII)
+NETWORK_DIGITS = 4
 # Enough digits for every card number that starts within a match.
 CARD_DIGITS = re.compile(r"\d(?:[ -]?\d){12,36}", re.ASCII)
 # How card numbers are usually written: in one piece, in fours, or as 4-6-5 and 4-6-4.
@@ -91,9 +102,9 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """The pseudonym of a value, or None if the value isn't valid for its kind."""
     signs = re.sub(r"[^A-Za-z0-9]", "", value)
     if kind == "card":
-        if luhn_digit(signs[:-1]) != int(signs[-1]) or len(set(signs)) == 1:
+        if not ISSUED.fullmatch(signs) or luhn_digit(signs[:-1]) != int(signs[-1]):
             return None
-        body = respelled(signs[:-1], key, kind)
+        body = signs[:NETWORK_DIGITS] + respelled(signs[NETWORK_DIGITS:-1], key, kind)
         return respaced(value, f"{body}{luhn_digit(body)}")
     if kind == "account":
         if account_check(signs[:2], signs[4:]) != int(signs[2:4]):
@@ -105,6 +116,9 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
             return None
         country = re.match(r"\+\d+", value)[0] if re.match(r"\+\d{1,3}[ (]", value) else value[:2]
         return country + respaced(value[len(country):], respelled(signs[len(country) - 1:], key, kind))
+    if kind == "local":
+        area = re.match(r"\(?\d{3}", value)[0]
+        return area + respaced(value[len(area):], respelled(signs[3:], key, kind))
     if kind == "address":
         parts = [int(x) for x in value.split(".")]
         if max(parts) > 255:
@@ -131,8 +145,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
 def candidates(kind: str, text: str, start: int, end: int, stop: int) -> list[tuple[int, int]]:
     """Spans that may hold the value where the pattern matched start to end, likeliest first.
 
-    The pattern takes neighbouring groups of digits or letters along, so cards are sought at every start and
-    length at the borders of groups, and accounts and phone numbers at every shorter length."""
+    The pattern takes neighbouring groups of digits or letters along, so cards are sought wherever groups are divided
+    as on a card, and accounts and phone numbers at every shorter length."""
     if kind == "card":
         groups = [group.span() for group in re.finditer(r"[0-9]+", text[start:CARD_DIGITS.match(text, start, stop).end()])]
         found = []
@@ -142,10 +156,10 @@ def candidates(kind: str, text: str, start: int, end: int, stop: int) -> list[tu
                 digits += right - left
                 # The last group may go on behind the digits looked at.
                 whole = start + right == stop or not text[start + right:start + right + 1].isdigit()
-                if 13 <= digits <= 19 and whole and start + first < end:
-                    found.append((not USUAL_CARD.fullmatch(text, start + first, start + right), -digits,
-                                  start + first, start + right))
-        return [(first, last) for _, _, first, last in sorted(found)]
+                if 13 <= digits <= 19 and whole and start + first < end and USUAL_CARD.fullmatch(
+                        text, start + first, start + right):
+                    found.append((-digits, start + first, start + right))
+        return [(first, last) for _, first, last in sorted(found)]
     if kind in ("account", "phone"):
         borders = [at for at in range(start + 1, end) if not text[at].isalnum() and text[at - 1].isalnum()]
         least = 12 if kind == "account" else 8
@@ -181,7 +195,8 @@ def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymise(docs: DataFrame, key: bytes, count: str = "n_replaced") -> DataFrame:
     """docs with pseudonyms in `text`, and the number of replaced values in a new column.
 
-    Null texts stay null with 0 values. The same key gives the same pseudonyms in every run."""
+    Null texts stay null with 0 values, repeated rows and extra columns stay, and an empty table stays empty. A text of
+    any length is searched as a whole. The same key gives the same pseudonyms in every run."""
     count = unused_name(docs, count)
 
     def replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
