@@ -8,19 +8,22 @@ stored, so the stored result can be inspected like any other query result.
 
 from __future__ import annotations
 
+import datetime
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from radarlake import sinks
-from radarlake.operators import features
+from radarlake import point_store, refresh, sinks
+from radarlake.functions.columns import file_date
+from radarlake.operators import callsign_counts
 from radarlake.plans import density as density_plans
 from radarlake.plans import events as event_plans
 from radarlake.plans import terminal as terminal_plans
 from radarlake.plans import tracks as track_plans
 from radarlake.session import checkpoint_root, work_path
 from radarlake.sources import iff, landing
-from radarlake.sources.points import (LINE_KEY, POINT_COLUMNS, TARGET_EVENT_TYPES, distinct_events, distinct_points,
-                                      typed_points)
+from radarlake.sources.points import LINE_KEY, POINT_COLUMNS, TARGET_EVENT_TYPES, distinct_points
 from radarlake.sources.tables import read_table, table_path
 from radarlake.streaming import ingest as streaming
 
@@ -31,19 +34,38 @@ def _restrict(dates: DataFrame, only_dates: DataFrame | None) -> DataFrame:
     return dates if only_dates is None else dates.join(only_dates.select("date").distinct(), "date", "left_semi")
 
 
+def _source_files(*tables: DataFrame) -> dict[datetime.date, list[str]]:
+    """Names of the source files of each date: one row per file reaches the driver."""
+    names = [table.select("src_file").distinct() for table in tables]
+    found: dict[datetime.date, list[str]] = {}
+    for row in functools.reduce(DataFrame.union, names).select(file_date("src_file").alias("date"), "src_file").collect():
+        found.setdefault(row["date"], []).append(row["src_file"])
+    return found
+
+
+def _dates(spark: SparkSession, files: dict[datetime.date, list[str]]) -> DataFrame:
+    return spark.createDataFrame([(date,) for date in files if date], "date date")
+
+
+def _of(files: dict[datetime.date, list[str]], todo: DataFrame) -> list[str]:
+    """Source files of a group of dates, so that a job over it reads only these."""
+    return [name for row in todo.collect() for name in files[row["date"]]]
+
+
 def store_curated_tracks(spark: SparkSession, data_dir: str, root: str,
                          only_dates: DataFrame | None = None) -> DataFrame:
     """Write the curated point table (root/points, by date) and the per-file quality report
     beside it (root/quality); a rerun after a stop writes only unfinished dates.
 
     only_dates (column date) limits the run to those dates, e.g. for a backfill."""
-    raw = read_table(spark, data_dir, "track_points")
-    dates = _restrict(typed_points(raw).select("date"), only_dates)
-    quality = track_plans.track_quality_summary(spark, data_dir).withColumn(
-        "date", F.to_date(F.regexp_extract("src_file", r"_(\d{8})(?:[_.]|$)", 1), "yyyyMMdd"))
-    return sinks.run_by_date(spark, root, dates, {
-        "points": lambda todo: distinct_points(raw, columns=POINT_COLUMNS).join(todo, "date", "left_semi"),
-        "quality": lambda todo: quality.join(todo, "date", "left_semi"),
+    files = _source_files(read_table(spark, data_dir, "track_points"))
+
+    def quality(todo: DataFrame) -> DataFrame:
+        return track_plans.track_quality_summary(spark, data_dir, _of(files, todo)).withColumn("date", file_date("src_file"))
+
+    return sinks.run_by_date(spark, root, _restrict(_dates(spark, files), only_dates), {
+        "points": lambda todo: distinct_points(read_table(spark, data_dir, "track_points", _of(files, todo)), columns=POINT_COLUMNS),
+        "quality": quality,
     })
 
 
@@ -55,12 +77,15 @@ def store_event_features(spark: SparkSession, data_dir: str, root: str,
     only_dates (column date) limits the run to those dates, e.g. for a backfill. fmt="csv" writes
     CSV files with a header line, the form modelling tools usually read."""
     ev_raw = read_table(spark, data_dir, "flight_events")
-    table = event_plans.event_feature_table(spark, data_dir)
-    targets = distinct_events(ev_raw, F.col("ev_type").isin(*TARGET_EVENT_TYPES), ["src_file", "line_no", "date"])
-    preceding = event_plans.preceding_event_counts(spark, data_dir).join(targets, features.EVENT_KEY)
-    return sinks.run_by_date(spark, root, _restrict(targets.select("date"), only_dates), {
-        "features": lambda todo: table.join(todo, "date", "left_semi"),
-        "preceding": lambda todo: preceding.join(todo, "date", "left_semi"),
+    with_targets = _source_files(ev_raw.where(F.col("EvType").isin(*TARGET_EVENT_TYPES)))
+    files = _source_files(ev_raw, read_table(spark, data_dir, "track_points"))
+
+    def preceding(todo: DataFrame) -> DataFrame:
+        return event_plans.preceding_event_counts(spark, data_dir, _of(files, todo)).withColumn("date", file_date("src_file"))
+
+    return sinks.run_by_date(spark, root, _restrict(_dates(spark, with_targets), only_dates), {
+        "features": lambda todo: event_plans.event_feature_table(spark, data_dir, _of(files, todo)),
+        "preceding": preceding,
     }, fmt=fmt)
 
 
@@ -69,6 +94,40 @@ def store_arrival_extract(spark: SparkSession, data_dir: str, path: str) -> None
     sinks.write_csv_per_date(terminal_plans.arrival_waypoint_extract(spark, data_dir), path)
 
 
+def refresh_daily_products(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Bring the stored points, event features and arrival extracts below root up to date with the landed tables,
+    redoing only dates with new or changed rows, and report the state of every date.
+
+    The report has, per date of either input table: n_points, n_features and n_arrivals (stored rows), ac_120 (sum of
+    ac_count_120 over its features) and redone (written in this run)."""
+    inputs = [read_table(spark, data_dir, name) for name in ("track_points", "flight_events")]
+    run = refresh.refresh_dates(spark, root, refresh.date_states(*inputs), {
+        "points": lambda files: distinct_points(read_table(spark, data_dir, "track_points", files), columns=POINT_COLUMNS),
+        "features": lambda files: event_plans.event_feature_table(spark, data_dir, files),
+        "arrivals": lambda files: terminal_plans.arrival_waypoint_extract(spark, data_dir, files=files),
+    })
+    report = run.dates
+    for name, sums in (("points", {}), ("features", {"ac_120": F.sum("ac_count_120")}), ("arrivals", {})):
+        counts = run.tables[name].groupBy("date").agg(F.count("*").alias(f"n_{name}"), *[v.alias(k) for k, v in sums.items()])
+        report = report.join(counts, "date", "left")
+    return report.select("date", *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n)
+                                   for n in ("n_points", "n_features", "n_arrivals", "ac_120")], "redone")
+
+
+def spatial_point_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the curated points in spatial order, and list the rows and extent of each file."""
+    return point_store.store_points(track_plans.curated_tracks(spark, data_dir), work_path(spark, "spatial-points"))
+
+
+def rolling_callsign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different callsigns and points of the last 24 hours per hour and one-degree cell, from stored hourly summaries."""
+    usable = F.col("ac_id").isNotNull() & F.col("t").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    points = distinct_points(read_table(spark, data_dir, "track_points"), usable, [*LINE_KEY, "ac_id", "t", "lat", "lon"])
+    path = work_path(spark, "callsign-summaries")
+    callsign_counts.hourly_summaries(points).write.parquet(path)
+    return callsign_counts.rolling_counts(spark.read.parquet(path))
+
+
 FRAME_JOBS = {
     "aircraft_grid": (density_plans.aircraft_grid_frames, "n",
                       {"grid_nodes": density_plans.GRID_NODES, "frame_s": 60, "cells": "open"}),

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarlake.functions.geo import haversine_km, planar_distance
+from radarlake.operators.nearest import nearest_points_of_sites
 from radarlake.operators.ranking import global_row_number
 from radarlake.operators.spatial import (nearest_points, points_near_sites, points_within_km_of_sites, radius_filter,
                                         site_location)
-from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_points, points_with_copies
+from radarlake.session import checkpoint_root
+from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_events, distinct_points, points_with_copies
 from radarlake.sources.tables import read_table
 
 APPROACH_FIX = "KQRA_FAF_08R"
@@ -83,3 +85,16 @@ def points_by_distance(spark: SparkSession, data_dir: str, waypoint: str = APPRO
     near = global_row_number(pts, [F.col("dist").asc(), F.col("src_file"), F.col("line_no")], "rank_near")
     both = global_row_number(near, [F.col("dist").desc(), F.col("src_file"), F.col("line_no")], "rank_far")
     return both.select("src_file", "line_no", "ac_id", "t", "alt", "dist", "rank_near", "rank_far")
+
+
+def nearest_points_all_sites(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The five track points nearest to every approach fix and every positioned flight event, in one run.
+
+    A fix is named by its waypoint, an event by its source file and line, as in EV_A.csv:12."""
+    checkpoint_root(spark)
+    positioned = F.col("lat").isNotNull() & F.col("lon").isNotNull()
+    events = distinct_events(read_table(spark, data_dir, "flight_events"), positioned, [*LINE_KEY, "lat", "lon"])
+    sites = read_table(spark, data_dir, "waypoints").select(F.col("waypoint").alias("site"), "lat", "lon").unionByName(
+        events.select(F.concat_ws(":", *LINE_KEY).alias("site"), "lat", "lon"))
+    points = points_with_copies(read_table(spark, data_dir, "track_points"), positioned, [*LINE_KEY, "ac_id", "t", "lat", "lon"])
+    return nearest_points_of_sites(points, sites, k).select("site", "rank", *LINE_KEY, "ac_id", "t", "dist")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from radarlake.sources.points import LINE_KEY, POINT_OUTPUT, distinct_points, po
 from radarlake.sources.tables import read_table
 
 
-def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "track_points")
+def _tracks(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
+    return read_table(spark, data_dir, "track_points", files)
 
 
-def _flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _flows(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
     # First/last points are the same with or without re-sent copies: no de-duplication needed.
-    return flows.flow_classification(typed_points(_tracks(spark, data_dir)))
+    return flows.flow_classification(typed_points(_tracks(spark, data_dir, files)))
 
 
 def flow_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,10 @@ def first_callsigns_of_class(spark: SparkSession, data_dir: str, per_class: int
     return flows.first_callsigns_of_class(pts, _flows(spark, data_dir), per_class, dedupe_key=LINE_KEY)
 
 
-def arrival_waypoint_extract(spark: SparkSession, data_dir: str, half_width: float = 0.001) -> DataFrame:
-    """Points of arriving flights inside the closed box around each approach waypoint."""
-    pts = points_with_copies(_tracks(spark, data_dir), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
+def arrival_waypoint_extract(spark: SparkSession, data_dir: str, half_width: float = 0.001,
+                             files: Sequence[str] | None = None) -> DataFrame:
+    """Points of arriving flights inside the closed box around each approach waypoint, in all or given source files."""
+    pts = points_with_copies(_tracks(spark, data_dir, files), F.col("ac_id").isNotNull() & F.col("t").isNotNull(), POINT_OUTPUT)
     sites = read_table(spark, data_dir, "waypoints")
-    out = flows.arrival_waypoint_points(pts, _flows(spark, data_dir), sites, half_width, dedupe_key=LINE_KEY)
+    out = flows.arrival_waypoint_points(pts, _flows(spark, data_dir, files), sites, half_width, dedupe_key=LINE_KEY)
     return out.select("waypoint", *POINT_OUTPUT)

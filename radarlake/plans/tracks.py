@@ -7,6 +7,8 @@ de-duplication shuffle and, for position bounds, inside the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,10 +170,10 @@ def track_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.timestamp_seconds("t").alias("ts"), number("recTime").alias("time"))
 
 
-def track_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_quality_summary(spark: SparkSession, data_dir: str, files: Sequence[str] | None = None) -> DataFrame:
     """Per source file: rows, copies, bad and fractional times, missing positions, altitudes and
     callsigns, and late rows (a time below an earlier line's time), so a bad day is visible."""
-    raw = _tracks(spark, data_dir)
+    raw = read_table(spark, data_dir, "track_points", files)
     num = number("recTime")
     per_file = raw.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -8,6 +8,8 @@ approach fixes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Parquet keeps column pruning and filter pushdown."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, files: Sequence[str] | None = None) -> DataFrame:
+    """Read one landed table; Parquet keeps column pruning and filter pushdown.
+
+    files: read only the rows of these source files. The names reach the scan, which skips what holds none of them."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return table if files is None else table.where(F.col("src_file").isin(list(files)))
 
 
 def read_callsign_list(spark: SparkSession, path: str) -> DataFrame:

@@ -203,3 +203,21 @@ def test_interrupted_job_goes_on_with_the_next_group(spark):
     after = files_of(f"{root}/rows")
     assert len(before) == 2 and all(after[name] == time for name, time in before.items())
     assert spark.read.parquet(f"{root}/rows").count() == 6 and len(after) == 6
+
+
+def test_stored_jobs_read_only_the_files_of_their_dates(spark, monkeypatch):
+    d, root, plans = data_dir("sf0.01"), scratch(), []
+    write = sinks.write_by_date
+
+    def watched(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_by_date", watched)
+    day = typed_points(read_table(spark, d, "track_points")).select("date").distinct().orderBy("date").limit(1)
+    jobs.store_curated_tracks(spark, d, root, only_dates=day)
+    jobs.store_event_features(spark, d, scratch(), only_dates=day)
+    assert len(plans) == 4
+    for plan in plans:
+        scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "src_file" in line]
+        assert scans and all("PushedFilters: [" in line and "src_file" in line.split("PushedFilters")[1] for line in scans)

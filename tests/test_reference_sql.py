@@ -38,6 +38,7 @@ QUERIES = {
     "preceding_event_counts_per_callsign": (events.preceding_event_counts_per_callsign, ["src_file", "line_no", "ev_type"]),
     "event_feature_table": (events.event_feature_table, ["src_file", "line_no"]),
     "event_hotspots": (events.event_hotspots, ["src_file", "line_no"]),
+    "nearest_points_all_sites": (spatial.nearest_points_all_sites, ["site", "rank"]),
     "separation_losses": (flights.separation_losses, ["flt_a", "flt_b"]),
     "flight_summary": (flights.flight_summary, ["flt_key"]),
     "flight_legs": (flights.flight_legs, ["ac_id", "leg"]),
