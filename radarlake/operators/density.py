@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from radarlake.functions.columns import col_of, day_start
 from radarlake.operators.joins import broadcast_if_small
+from radarlake.session import checkpoint_root
 
 # The per-group kNN functions run in Python workers. They are shipped with this module's code
 # (pickled by value), so the workers need numpy and pandas but not this package installed.
@@ -159,10 +160,10 @@ def point_dates(points: DataFrame) -> DataFrame:
 
 def grid_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: int = 64, closed_cell: bool = False,
                 count_col: str | None = "ac_id", window: FrameWindow = DEFAULT_WINDOW,
-                closed_frames: bool = True) -> DataFrame:
-    """Dense zero-filled gridded counts for every frame of every date that has a point."""
+                closed_frames: bool = True, dates: DataFrame | None = None) -> DataFrame:
+    """Dense zero-filled gridded counts for every frame of every date that has a point, or of the given dates."""
     counts = grid_counts(points, box, n_nodes, closed_cell, count_col, window, closed_frames)
-    spine = frame_spine(point_dates(points), window)
+    spine = frame_spine(point_dates(points) if dates is None else dates, window)
     return densify(counts, spine, n_nodes - 1, n_nodes - 1)
 
 
@@ -184,11 +185,11 @@ def grid_exact_second(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: i
 
 
 def frame_peaks(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: int = 64, count_col: str = "ac_id",
-                window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Per (date, frame): the largest cell count and the points counted in any cell."""
+                window: FrameWindow = DEFAULT_WINDOW, dates: DataFrame | None = None) -> DataFrame:
+    """Per (date, frame): the largest cell count and the points counted in any cell. dates: as in grid_frames."""
     counts = grid_counts(points, box, n_nodes, False, count_col, window)
     per_frame = counts.groupBy("date", "frame").agg(F.max("n").alias("peak"), F.sum("n").alias("n_points"))
-    spine = frame_spine(point_dates(points), window)
+    spine = frame_spine(point_dates(points) if dates is None else dates, window)
     return spine.join(per_frame, ["date", "frame"], "left").select(
         "date", F.col("frame").cast("int").alias("frame"),
         F.coalesce("peak", F.lit(0)).cast("bigint").alias("peak"),
@@ -197,8 +198,8 @@ def frame_peaks(points: DataFrame, box: StudyBox = DEFAULT_BOX, n_nodes: int = 6
 
 
 def histogram_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, bins: int = 32,
-                     window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Dense per-frame 2-D histogram of points over the closed box (outside points dropped)."""
+                     window: FrameWindow = DEFAULT_WINDOW, dates: DataFrame | None = None) -> DataFrame:
+    """Dense per-frame 2-D histogram of points over the closed box (outside points dropped). dates: as in grid_frames."""
     usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())
     binned = with_frames(usable, window).select(
         "date", "frame",
@@ -206,7 +207,7 @@ def histogram_frames(points: DataFrame, box: StudyBox = DEFAULT_BOX, bins: int =
         histogram_bin("lon", box.lon_lo, box.lon_hi, bins).alias("ix"),
     ).where(F.col("iy").isNotNull() & F.col("ix").isNotNull())
     counts = binned.groupBy("date", "frame", "iy", "ix").agg(F.count(F.lit(1)).alias("n"))
-    spine = frame_spine(point_dates(points), window)
+    spine = frame_spine(point_dates(points) if dates is None else dates, window)
     return densify(counts, spine, bins, bins)
 
 
@@ -406,16 +407,19 @@ def knn_frames(view_points: DataFrame, frames: DataFrame, resolution: int, k,
     A node whose frame has fewer than k points is 0; frames with fewer points than the smallest k
     are all zero and are generated without touching points.
 
+    The points of the frames are checkpointed once, so that sizing and search read the source only once.
     One small job sizes the frames first (one row per frame); it decides how many chunks each
     frame gets and how many merge levels the largest frame needs. Frames of one chunk are
     finished in one step; the others go through the merge levels."""
     ks = (int(k),) if isinstance(k, int) else tuple(sorted(int(x) for x in k))
     names = ["value"] if isinstance(k, int) else [f"value_k{x}" for x in ks]
     final_schema = _final_schema(len(ks))
-    pts = view_points.select(F.unix_date("date").alias("day"), "frame", "x", "y", "pid")
+    checkpoint_root(view_points.sparkSession)
+    pts = view_points.select(F.unix_date("date").alias("day"), "frame", "x", "y", "pid").checkpoint()
     sizes = (pts.groupBy("day", "frame").agg(F.count(F.lit(1)).alias("n_points"))
              .where(F.col("n_points") >= ks[0])
-             .select("day", "frame", F.ceil(F.col("n_points") / F.lit(chunk_points)).cast("int").alias("n_chunks")))
+             .select("day", "frame", F.ceil(F.col("n_points") / F.lit(chunk_points)).cast("int").alias("n_chunks"))
+             .checkpoint())
     stats = sizes.agg(F.count(F.lit(1)).alias("frames"), F.max("n_chunks").alias("most"),
                       F.sum("n_chunks").alias("groups")).first()
     full = F.broadcast(sizes) if stats["frames"] <= broadcast_rows else sizes
@@ -493,17 +497,18 @@ def box_view_points(points: DataFrame, resolution: int, box: StudyBox = DEFAULT_
 
 
 def knn_frames_fixed_box(points: DataFrame, resolution: int, k, box: StudyBox = DEFAULT_BOX,
-                         window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Dense kNN density frames over the fixed box for every frame of every date with a point."""
+                         window: FrameWindow = DEFAULT_WINDOW, dates: DataFrame | None = None) -> DataFrame:
+    """Dense kNN density frames over the fixed box for every frame of every date with a point, or of the given dates."""
     view = box_view_points(points, resolution, box, window)
-    return knn_frames(view, frame_spine(point_dates(points), window), resolution, k)
+    return knn_frames(view, frame_spine(point_dates(points) if dates is None else dates, window), resolution, k)
 
 
 def knn_frames_data_extent(points: DataFrame, resolution: int, k,
                            window: FrameWindow = DEFAULT_WINDOW) -> DataFrame:
     """kNN density frames whose view extent is each frame's own point bounds (frames with points)."""
     usable = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & F.col("t").isNotNull())
-    framed = with_frames(usable, window).select("date", "frame", "lat", "lon", row_key_hash().alias("pid"))
+    checkpoint_root(points.sparkSession)
+    framed = with_frames(usable, window).select("date", "frame", "lat", "lon", row_key_hash().alias("pid")).checkpoint()
     extent = framed.groupBy("date", "frame").agg(
         F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
         F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"),

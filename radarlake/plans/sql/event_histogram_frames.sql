@@ -9,7 +9,7 @@ WITH ev AS (
 ),
 p AS (SELECT src_file, line_no, date, te AS t, lat, lon, ev_type FROM ev),
 q AS (SELECT * FROM p WHERE lat IS NOT NULL AND lon IS NOT NULL AND t IS NOT NULL AND ev_type IN ('EV_LOOP', 'EV_GOA')),
-days AS (SELECT DISTINCT date FROM q),
+days AS (SELECT DISTINCT date FROM ev WHERE ev_type IN ('EV_LOOP', 'EV_GOA')),
 framed AS (
     SELECT q.*, f.frame FROM q JOIN range(240) f(frame)
       ON q.t BETWEEN epoch(q.date)::BIGINT + 14400 + 60 * f.frame AND epoch(q.date)::BIGINT + 14460 + 60 * f.frame

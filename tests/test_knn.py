@@ -78,3 +78,14 @@ def test_chunked_frames_equal_whole_frames(spark, scale):
     assert (a[key] == b[key]).all().all()
     np.testing.assert_allclose(a["value"].to_numpy(), b["value"].to_numpy(), rtol=1e-12)
     assert whole.where(F.col("value") > 0).count() > 0
+
+
+def test_dates_whose_events_lack_a_position_get_empty_frames(spark):
+    folder = tempfile.mkdtemp(prefix="radarlake-events-")
+    events = spark.read.parquet(f"{data_dir('sf0.001')}/flight_events.parquet")
+    day = events.where("EvType = 'EV_LOOP'").select("src_file").first()[0]
+    nowhere = {name: F.when(F.col("src_file") != day, F.col(name)).cast("double") for name in ("Lat", "Lon")}
+    events.withColumns(nowhere).write.parquet(f"{folder}/flight_events.parquet")
+    for query in (density_plans.event_histogram_frames, density_plans.event_knn_density_frames):
+        full, empty = (query(spark, where) for where in (data_dir("sf0.001"), folder))
+        assert full.count() == empty.count()
