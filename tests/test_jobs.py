@@ -214,7 +214,7 @@ def test_stored_jobs_read_only_the_files_of_their_dates(spark, monkeypatch):
         write(df, *args, **kwargs)
 
     monkeypatch.setattr(sinks, "write_by_date", watched)
-    day = typed_points(read_table(spark, d, "track_points")).select("date").distinct().orderBy("date").limit(1)
+    day = events.event_two_class_extract(spark, d).select("date").distinct().orderBy("date").limit(1)
     jobs.store_curated_tracks(spark, d, root, only_dates=day)
     jobs.store_event_features(spark, d, scratch(), only_dates=day)
     assert len(plans) == 4
