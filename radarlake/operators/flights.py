@@ -18,7 +18,7 @@ ORDER = ["t", "src_file", "line_no"]
 LEG_GAP = 600
 
 
-def _in_day_blocks(points: DataFrame, key: str) -> DataFrame:
+def in_day_blocks(points: DataFrame, key: str) -> DataFrame:
     """Points without copies, partitioned by key and day of t. Copies share both, so one shuffle serves the removal of
     copies and the ordered work."""
     days = points.withColumn("block", F.floor(F.col("t") / SECONDS_PER_DAY)).repartition(key, "block")
@@ -31,7 +31,7 @@ def track_lengths(points: DataFrame) -> DataFrame:
 
     points: flt_key, src_file, line_no, t, lat, lon, alt; copies may remain."""
     usable = F.col("t").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    placed = _in_day_blocks(points, "flt_key").withColumn("at", F.when(usable, F.struct("lat", "lon")))
+    placed = in_day_blocks(points, "flt_key").withColumn("at", F.when(usable, F.struct("lat", "lon")))
     before = Window.partitionBy("flt_key", "block").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
     steps = placed.withColumn("previous", F.last("at", ignorenulls=True).over(before))
     order = F.when(usable, F.struct(*ORDER))
@@ -55,7 +55,7 @@ def flight_legs(points: DataFrame, gap: int = LEG_GAP, ground_alt: float = GROUN
     the ground is a departure, else one that ends there an arrival, else it is unknown."""
     day = Window.partitionBy("ac_id", "block").orderBy(*ORDER)
     since = F.col("t") - F.lag("t").over(day)
-    parts = (_in_day_blocks(points, "ac_id").withColumn("starts", (since > gap).cast("int"))
+    parts = (in_day_blocks(points, "ac_id").withColumn("starts", (since > gap).cast("int"))
              .withColumn("part", F.sum(F.coalesce("starts", F.lit(0))).over(day))
              .groupBy("ac_id", "block", "part").agg(
                  F.min("t").alias("t_first"), F.max("t").alias("t_last"), F.count("*").alias("n"),

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from radarlake.functions.columns import null_marker_to_null
-from radarlake.operators import encounters, flights
+from radarlake.operators import encounters, flights, occupancy
 from radarlake.operators.spatial import points_near_sites
 from radarlake.plans.tracks import flight_header_latest
-from radarlake.sources.points import GROUND_ALTITUDE, LINE_KEY, TARGET_EVENT_TYPES, distinct_events, points_with_copies
+from radarlake.sources.points import GROUND_ALTITUDE, LINE_KEY, TARGET_EVENT_TYPES, distinct_events, points_with_copies, typed_points
 from radarlake.sources.tables import read_table
 
 # Half side in degrees of the box in which a point occupies a fix, and radius within which a flight passes it.
@@ -73,3 +73,20 @@ def waypoint_counts_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     near = points_near_sites(points, read_table(spark, data_dir, "waypoints"), FIX_BOX, shape="box", closed=False,
                              dedupe_key=LINE_KEY)
     return near.groupBy("waypoint", "t").agg(F.count("*").alias("n"))
+
+
+def sector_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights handled and taken over by each control sector per quarter hour, and its busiest minute."""
+    raw = read_table(spark, data_dir, "track_points")
+    points = typed_points(raw, ["controllingFac", "controllingSec"]).withColumnsRenamed(
+        {"controllingFac": "facility", "controllingSec": "sector"})
+    known = F.col("t").isNotNull() & F.col("facility").isNotNull() & F.col("sector").isNotNull()
+    return occupancy.sector_load(points.where(known).select(*LINE_KEY, "flt_key", "t", "facility", "sector"))
+
+
+def arrival_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrivals over every approach fix in sequence, with the time gap to the flight ahead."""
+    points = _points(spark, data_dir, ["t"], ["flt_key", "t", "lat", "lon", "alt"])
+    passes = points_near_sites(points.drop("alt"), read_table(spark, data_dir, "waypoints"), PASS_RADIUS, closed=False,
+                               dedupe_key=LINE_KEY)
+    return occupancy.arrival_spacing(passes, occupancy.arriving_flights(points))

@@ -39,6 +39,8 @@ QUERIES = {
     "event_feature_table": (events.event_feature_table, ["src_file", "line_no"]),
     "event_hotspots": (events.event_hotspots, ["src_file", "line_no"]),
     "nearest_points_all_sites": (spatial.nearest_points_all_sites, ["site", "rank"]),
+    "sector_load": (flights.sector_load, ["facility", "sector", "t_start"]),
+    "arrival_spacing": (flights.arrival_spacing, ["waypoint", "flt_key"]),
     "separation_losses": (flights.separation_losses, ["flt_a", "flt_b"]),
     "flight_summary": (flights.flight_summary, ["flt_key"]),
     "flight_legs": (flights.flight_legs, ["ac_id", "leg"]),
