@@ -42,9 +42,12 @@ def sector_load(points: DataFrame) -> DataFrame:
 
 
 def arriving_flights(points: DataFrame, ground_alt: float = GROUND_ALTITUDE) -> DataFrame:
-    """flt_key of the flights that end on the ground but don't start there. points: flt_key, t, src_file, line_no, alt."""
-    ends = points.groupBy("flt_key").agg(F.min_by("alt", F.struct(*ORDER)).alias("first"), F.max_by("alt", F.struct(*ORDER)).alias("last"))
-    return ends.where((F.col("last") == ground_alt) & ~F.coalesce(F.col("first") == ground_alt, F.lit(False))).select("flt_key")
+    """(flt_key, t_last, last_file) of the flights that end on the ground but don't start there, with time and file of
+    their last point. points: flt_key, t, src_file, line_no, alt."""
+    ends = points.groupBy("flt_key").agg(F.min_by("alt", F.struct(*ORDER)).alias("first"), F.max_by("alt", F.struct(*ORDER)).alias("last"),
+                                         F.max(F.struct(*ORDER)).alias("end"))
+    return ends.where((F.col("last") == ground_alt) & ~F.coalesce(F.col("first") == ground_alt, F.lit(False))).select(
+        "flt_key", F.col("end.t").alias("t_last"), F.col("end.src_file").alias("last_file"))
 
 
 def arrival_spacing(passes: DataFrame, arrivals: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ QUERIES = {
     "flight_legs": (flights.flight_legs, ["ac_id", "leg"]),
     "event_last_waypoint": (flights.event_last_waypoint, ["src_file", "line_no"]),
     "waypoint_counts_by_second": (flights.waypoint_counts_by_second, ["waypoint", "t"]),
+    "full_turns": (flights.full_turns, ["flt_key"]),
     "flow_classification": (terminal.flow_classification, ["date", "ac_id"]),
     "flow_sizes": (terminal.flow_sizes, ["date", "flow"]),
     "arrival_waypoint_extract": (terminal.arrival_waypoint_extract, ["waypoint", "src_file", "line_no"]),
