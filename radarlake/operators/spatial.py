@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from radarlake.functions.geo import EARTH_RADIUS_KM, haversine_km, planar_distance
 from radarlake.functions.columns import col_of
 from radarlake.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_small, bucket_of, bucket_range
+from radarlake.session import checkpoint_root
 
 
 def site_location(sites: DataFrame, name: str, name_col: str = "waypoint") -> tuple[float, float]:
@@ -125,9 +126,20 @@ def points_within_km_of_sites(points: DataFrame, sites: DataFrame, radius_km: fl
 
 def nearest_points(points: DataFrame, lat: float, lon: float, k: int) -> DataFrame:
     """The k points nearest to (lat, lon) by planar distance, ties by src_file then line_no,
-    with rank 1..k. Planned as a distributed top-k (TakeOrderedAndProject)."""
+    with rank 1..k. points may hold re-sent copies, which share src_file and line_no.
+
+    Planned as a distributed top-k (TakeOrderedAndProject), so the table is not shuffled to remove copies: a few more
+    than k rows are taken, and again twice as many while copies leave fewer than k points."""
+    checkpoint_root(points.sparkSession)
     with_dist = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).withColumn(
         "dist", planar_distance("lat", "lon", F.lit(lat), F.lit(lon)))
-    top = with_dist.orderBy("dist", "src_file", "line_no").limit(k)
+    taken = 4 * k
+    while True:
+        nearest = with_dist.orderBy("dist", "src_file", "line_no").limit(taken).checkpoint()
+        distinct = nearest.dropDuplicates(["src_file", "line_no"])
+        if nearest.count() < taken or distinct.count() >= k:
+            break
+        taken *= 2
+    top = distinct.orderBy("dist", "src_file", "line_no").limit(k)
     # The window runs over the k rows left after the top-k, not over all points.
     return top.withColumn("rank", F.row_number().over(Window.orderBy("dist", "src_file", "line_no")).cast("int"))

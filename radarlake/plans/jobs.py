@@ -21,7 +21,7 @@ from radarlake.plans import density as density_plans
 from radarlake.plans import events as event_plans
 from radarlake.plans import terminal as terminal_plans
 from radarlake.plans import tracks as track_plans
-from radarlake.session import checkpoint_root, work_path
+from radarlake.session import work_path
 from radarlake.sources import iff, landing
 from radarlake.sources.points import LINE_KEY, POINT_COLUMNS, TARGET_EVENT_TYPES, distinct_points
 from radarlake.sources.tables import read_table, table_path
@@ -163,6 +163,16 @@ def density_frames_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.when(~F.isnan("value") & (F.col("value") != float("inf")), F.col("value"))).alias("max_value"))
 
 
+def _staged_lines(spark: SparkSession, split: DataFrame) -> DataFrame:
+    """Split lines stored in the shared work folder, in one partition per record type (known_type) of the format and
+    one for all other lines."""
+    staged = work_path(spark, "split-lines")
+    known = F.when(F.col("rec_type").isin(*iff.RECORD_FIELDS), F.col("rec_type"))
+    rows = split.withColumn("known_type", known)
+    rows.write.partitionBy("known_type").parquet(staged)
+    return spark.read.schema(rows.schema).parquet(staged)
+
+
 def store_record_tables(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Write one typed table per record type (root/type_<n>) and the quarantined lines beside them.
 
@@ -170,12 +180,9 @@ def store_record_tables(spark: SparkSession, lines: DataFrame, root: str) -> Non
     staged as one table partitioned by record type in the shared work folder, and each record
     type's table then reads only its own partition. Twelve writes thus cost one scan of the raw
     lines instead of twelve, and the staged table also cuts the lineage."""
-    checkpoint_root(spark)
-    versions = iff.file_versions(lines).checkpoint(eager=True)
-    staged = work_path(spark, "split-lines")
-    iff.split_lines(lines, versions).write.partitionBy("rec_type").parquet(staged)
-    split = spark.read.parquet(staged)
-    for rec_type, table in iff.all_record_tables(split).items():
+    split = _staged_lines(spark, iff.split_lines(lines))
+    for rec_type in iff.RECORD_FIELDS:
+        table = iff.record_table(split.where(F.col("known_type") == rec_type), rec_type)
         table.write.mode("overwrite").parquet(f"{root.rstrip('/')}/type_{rec_type}")
     iff.quarantine(split).write.mode("overwrite").parquet(f"{root.rstrip('/')}/quarantine")
 
@@ -205,9 +212,11 @@ def land_track_files(spark: SparkSession, path: str, root: str) -> None:
     """Land a folder of raw track files as the tables track_points and flight_headers below root, which
     the track queries then take as their data folder."""
     lines = iff.read_raw_lines(spark, path)
-    split = iff.split_lines(lines, iff.file_versions(lines.where("line_no = 1")))
-    for rec_type, name in ((3, "track_points"), (2, "flight_headers")):
-        landing.landed_records(split, rec_type).write.mode("overwrite").parquet(table_path(root, name))
+    tables = {3: "track_points", 2: "flight_headers"}
+    split = _staged_lines(spark, iff.split_lines(lines).where(F.col("rec_type").isin(*tables)))
+    for rec_type, name in tables.items():
+        records = landing.landed_records(split.where(F.col("known_type") == rec_type), rec_type)
+        records.write.mode("overwrite").parquet(table_path(root, name))
 
 
 def land_event_files(spark: SparkSession, path: str, root: str) -> None:

@@ -71,8 +71,8 @@ def nearest_points_to_waypoint(spark: SparkSession, data_dir: str, waypoint: str
                                k: int = 5) -> DataFrame:
     """The k points nearest to a waypoint, rank 1..k."""
     wlat, wlon = _fix(spark, data_dir, waypoint)
-    top = nearest_points(_positioned(spark, data_dir, ["src_file", "line_no", "ac_id", "t", "alt", "lat", "lon"]),
-                         wlat, wlon, k)
+    points = points_with_copies(_tracks(spark, data_dir), columns=["src_file", "line_no", "ac_id", "t", "alt", "lat", "lon"])
+    top = nearest_points(points, wlat, wlon, k)
     return top.select("rank", "src_file", "line_no", "ac_id", "t", "alt", "dist")
 
 

@@ -17,8 +17,8 @@ from radarlake.operators.joins import broadcast_if_small
 from radarlake.operators.ordered import ordered_scan
 from radarlake.operators.ranking import global_row_number
 from radarlake.operators.spatial import box_filter, site_location
-from radarlake.sources.points import (GROUND_ALTITUDE, POINT_COLUMNS, POINT_OUTPUT, distinct_points, typed_headers,
-                                      typed_points)
+from radarlake.sources.points import (GROUND_ALTITUDE, LINE_KEY, POINT_COLUMNS, POINT_OUTPUT, distinct_points,
+                                      points_with_copies, typed_headers, typed_points)
 from radarlake.sources.tables import read_callsign_list, read_table
 
 
@@ -122,20 +122,24 @@ def records_by_callsign(spark: SparkSession, data_dir: str, callsign: str = "NX4
     return ranked.select("seq", *POINT_OUTPUT)
 
 
+def _points_of_callsigns(spark: SparkSession, data_dir: str, listed: DataFrame) -> DataFrame:
+    """Points of the callsigns in listed (ac_id). They are selected first, so only their own rows are shuffled."""
+    points = points_with_copies(_tracks(spark, data_dir), F.col("ac_id").isNotNull(), POINT_OUTPUT)
+    return points.join(listed, "ac_id", "left_semi").dropDuplicates(LINE_KEY).select(*POINT_OUTPUT)
+
+
 def records_in_callsign_list(spark: SparkSession, data_dir: str, dest: str = "KQRA") -> DataFrame:
     """Points of the callsigns whose flight headers name `dest` as destination."""
     listed = (read_table(spark, data_dir, "flight_headers").where((F.col("Dest") == dest) & F.col("acId").isNotNull())
               .select(F.col("acId").alias("ac_id")).distinct())
     listed = broadcast_if_small(listed)
-    pts = distinct_points(_tracks(spark, data_dir), F.col("ac_id").isNotNull(), POINT_OUTPUT)
-    return pts.join(listed, "ac_id", "left_semi").select(*POINT_OUTPUT)
+    return _points_of_callsigns(spark, data_dir, listed)
 
 
 def records_of_listed_callsigns(spark: SparkSession, data_dir: str, list_path: str) -> DataFrame:
     """Points of the callsigns named in a callsign list file (one quoted callsign per line)."""
     listed = broadcast_if_small(read_callsign_list(spark, list_path))
-    pts = distinct_points(_tracks(spark, data_dir), F.col("ac_id").isNotNull(), POINT_OUTPUT)
-    return pts.join(listed, "ac_id", "left_semi").select(*POINT_OUTPUT)
+    return _points_of_callsigns(spark, data_dir, listed)
 
 
 def points_in_time_interval(spark: SparkSession, data_dir: str, start_s: int = 18000, end_s: int = 18060) -> DataFrame:

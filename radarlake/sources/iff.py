@@ -135,7 +135,8 @@ def version_at_least(major: str, minor: str, version: tuple[int, int]) -> Column
 def split_lines(lines: DataFrame, versions: DataFrame | None = None, broadcast_rows: int = 1_000_000) -> DataFrame:
     """Lines with their fields array, record type and file version (major, minor)."""
     if versions is None:
-        versions = file_versions(lines)
+        # Only the first line of a file names its version, so the scan can skip the text of all others.
+        versions = file_versions(lines.where(F.col("line_no") == 1))
     versions = broadcast_if_small(versions.select("file_name", "major", "minor"), broadcast_rows)
     fields = F.split("line", ",", -1)
     return (lines.withColumn("_fields", fields)
@@ -169,11 +170,6 @@ def record_table(split: DataFrame, rec_type: int) -> DataFrame:
     return split.where(F.col("rec_type") == rec_type).select(*cols)
 
 
-def all_record_tables(split: DataFrame, types=tuple(RECORD_FIELDS)) -> dict[int, DataFrame]:
-    """One lazy typed DataFrame per record type."""
-    return {t: record_table(split, t) for t in types}
-
-
 def track_records(split: DataFrame) -> DataFrame:
     """Track points (type 3) with renamed columns; altitude in feet."""
     v213 = version_at_least("major", "minor", (2, 13))

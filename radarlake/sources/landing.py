@@ -53,7 +53,8 @@ def _event_headers(spark: SparkSession, path: str) -> dict[str, list[str]]:
 
 def read_event_files(spark: SparkSession, path: str) -> DataFrame:
     """Flight events of all CSV files in a folder, whatever the order of their columns, with src_file and
-    line_no (the header is record 1). Quoted values may hold commas, quotes and line breaks.
+    line_no (the header is record 1). Quoted values may hold commas, quotes and line breaks. A column that a file
+    lacks is null for its rows.
 
     Files with the same header are read together. The driver sees one line and one path per daily file."""
     tables = []
@@ -62,8 +63,9 @@ def read_event_files(spark: SparkSession, path: str) -> DataFrame:
         schema = ", ".join(f"c{i} string" for i in range(len(names)))
         rows = spark.read.csv(files, schema, header=True, enforceSchema=True, multiLine=True, quote='"', escape='"',
                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        found = {name: F.col(f"c{i}") for i, name in enumerate(names)}
         tables.append(rows.select(
-            *(_value(F.col(f"c{names.index(name)}"), kind).alias(name) for name, kind in EVENT_FIELDS.items()),
+            *(_value(found.get(name, F.lit(None).cast("string")), kind).alias(name) for name, kind in EVENT_FIELDS.items()),
             F.col("_metadata.file_name").alias("src_file"), F.monotonically_increasing_id().alias("_row")))
     numbered = []
     for table in tables:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from compare import assert_same, data_dir
 from radarlake.functions.columns import day_start
 from radarlake.functions.geo import EARTH_RADIUS_KM
-from radarlake.operators.spatial import points_within_km_of_sites
+from radarlake.operators.spatial import nearest_points, points_within_km_of_sites
 from radarlake.plans import density, events
 
 
@@ -19,7 +19,7 @@ def test_wide_feature_table_is_the_feature_table_with_pivoted_preceding_counts(s
     got = events.event_feature_table_with_preceding(spark, d).toPandas()
     table = events.event_feature_table(spark, d).toPandas()
     preceding = events.preceding_event_counts(spark, d).toPandas()
-    types = events.event_type_order(spark, d)
+    types = events.event_type_order(events.event_absolute_time(spark, d))
     wide = preceding.pivot_table(index=["src_file", "line_no"], columns="ev_type", values="n", aggfunc="sum")
     wide = wide.reindex(columns=types).fillna(0).astype("int64")
     wide.columns = [f"EvType_{t}" for t in types]
@@ -94,3 +94,11 @@ def test_traffic_surfaces_of_several_neighbour_counts(spark, monkeypatch):
     ordered = (F.col("value_k4") >= F.col("value_k16")) & (F.col("value_k16") >= F.col("value_k32"))
     n, good, filled = both.agg(F.count("*"), F.count_if(same & ordered), F.count_if(F.col("value_k4") > 0)).first()
     assert n == good and filled > 0
+
+
+def test_nearest_points_among_many_copies(spark):
+    rows = [("f", 1, 1.0, 1.0)] * 50 + [("f", 2, 1.0, 1.5)] * 30 + [("f", 3, None, 1.0), ("g", 1, 1.0, 1.5), ("g", 2, 9.0, 9.0)]
+    points = spark.createDataFrame(rows, "src_file string, line_no long, lat double, lon double")
+    for k in (1, 3, 9):
+        found = [(r.rank, r.src_file, r.line_no) for r in nearest_points(points, 1.0, 1.0, k).orderBy("rank").collect()]
+        assert found == [(1, "f", 1), (2, "f", 2), (3, "g", 1), (4, "g", 2)][:k]

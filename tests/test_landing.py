@@ -47,3 +47,15 @@ def test_event_files(spark):
     assert [(r.line_no, r.AcId, r.AcType, r.tStop, r.EvNumInfo) for r in rows] == [
         (2, " A1", None, 9.5, 'a, "b"\nc'), (3, " A1", None, 9.5, None), (2, " A1", None, 9.5, "n")]
     assert events.event_two_class_extract(spark, root).count() == 3
+
+
+def test_event_file_without_a_column_does_not_stop_the_others(spark):
+    # Made-up files: the first names no altitude and no notes, the second only holds its header.
+    folder = _folder({"EV_T_20250505_a.csv": "lKey,tMidnightSecs,tEv,EvType\nk1,1746403200,5,EV_LOOP\n",
+                      "EV_T_20250506_a.csv": "lKey,tMidnightSecs,tEv,EvType,aEv\n",
+                      "EV_T_20250507_a.csv": "lKey,tMidnightSecs,tEv,EvType,aEv\nk2,1746576000,6,EV_GOA,900\n"}, "utf-8")
+    root = tempfile.mkdtemp(prefix="radarlake-landed-")
+    jobs.land_event_files(spark, folder, root)
+    rows = spark.read.parquet(f"{root}/flight_events.parquet").orderBy("src_file").collect()
+    assert [(r.lKey, r.line_no, r.EvType, r.aEv, r.EvNumInfo) for r in rows] == [
+        ("k1", 2, "EV_LOOP", None, None), ("k2", 2, "EV_GOA", 900.0, None)]
