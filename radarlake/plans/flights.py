@@ -137,17 +137,18 @@ def traffic_forecast(spark: SparkSession, data_dir: str, scored_dates: int = SCO
     checkpoint_root(spark)
     raw = read_table(spark, data_dir, "track_points")
     dates = _last_dates(raw.select(file_date("src_file").alias("date")), scored_dates)
-    inside = (F.col("lat") >= CELL_ROWS[0]) & (F.col("lat") < CELL_ROWS[-1] + 1) & (F.col("lon") >= CELL_COLUMNS[0]) & (F.col("lon") < CELL_COLUMNS[-1] + 1)
+    inside = ((F.col("lat") >= CELL_ROWS[0]) & (F.col("lat") < CELL_ROWS[-1] + 1)
+              & (F.col("lon") >= CELL_COLUMNS[0]) & (F.col("lon") < CELL_COLUMNS[-1] + 1))
     slot = ["hour", "ilat", "ilon"]
     # A flight counts once however often a point was sent, so copies need no step of their own.
     counts = (typed_points(raw).where(F.col("t").isNotNull() & inside)
-              .select(F.floor(F.col("t") / SECONDS_PER_DAY).alias("day"), F.floor(F.pmod("t", F.lit(SECONDS_PER_DAY)) / 3600).cast("int").alias("hour"),
+              .select(F.floor(F.col("t") / SECONDS_PER_DAY).alias("day"),
+                      F.floor(F.pmod("t", F.lit(SECONDS_PER_DAY)) / 3600).cast("int").alias("hour"),
                       F.floor("lat").cast("int").alias("ilat"), F.floor("lon").cast("int").alias("ilon"), "flt_key")
               .groupBy("day", *slot).agg(F.count_distinct("flt_key").alias("n")).checkpoint())
-    cells = [F.explode(F.array(*map(F.lit, values))).alias(name) for name, values in zip(slot, (range(24), CELL_ROWS, CELL_COLUMNS), strict=True)]
     slots = spark.range(1)
-    for cell in cells:
-        slots = slots.select("*", cell)
+    for name, values in zip(slot, (range(24), CELL_ROWS, CELL_COLUMNS), strict=True):
+        slots = slots.select("*", F.explode(F.array(*map(F.lit, values))).alias(name))
     first = F.lit(min(dates, default=None)).cast("date")
     earlier = counts.where(F.col("day") * SECONDS_PER_DAY < day_start(first))
     known = earlier.groupBy(*slot).agg(F.sum("n").alias("n"))
