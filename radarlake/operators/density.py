@@ -232,8 +232,9 @@ OUTPUT_ROWS_PER_TASK = 8_000_000
 ZERO_ROWS_PER_TASK = 2_000_000
 # Node x point distances held in memory at once inside a task.
 _MAX_PAIRS = 1_000_000
-# Up to this many node x point pairs a frame is computed by brute force, without the pruning grid.
-_BRUTE_FORCE_PAIRS = 64_000_000
+# Up to this many node x point pairs a frame is computed by brute force, without the pruning grid. Beyond some hundred
+# points the grid is faster, and from there on the time of a frame hardly grows with its points.
+_BRUTE_FORCE_PAIRS = 4_000_000
 
 KNN_PART_SCHEMA = "day int, frame int, chunk int, iy int, vals array<double>"
 

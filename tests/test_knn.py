@@ -1,6 +1,8 @@
 """k-nearest-neighbour density: the pruned in-task search against brute force, and frames split
 into many chunks (several merge levels) against frames computed in one piece."""
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -50,6 +52,21 @@ def test_pruned_search_with_few_points_inside_the_grid():
     np.testing.assert_array_equal(got, brute_force(xs, ys, 64, 16))
 
 
+def test_crowded_frames_are_not_compared_with_every_node(monkeypatch):
+    rng = np.random.default_rng(5)
+    xs, ys = rng.uniform(0, 128, 3000), rng.uniform(0, 128, 3000)
+    pairs, search = [], density._smallest_on_rect
+
+    def counted(y0, y1, x0, x1, some_xs, some_ys, k):
+        pairs.append((y1 - y0 + 1) * (x1 - x0 + 1) * len(some_xs))
+        return search(y0, y1, x0, x1, some_xs, some_ys, k)
+
+    monkeypatch.setattr(density, "_smallest_on_rect", counted)
+    got = density.k_smallest_distances(xs, ys, 128, 16)
+    assert sum(pairs) < 128 * 128 * 3000 / 10
+    np.testing.assert_array_equal(got, brute_force(xs, ys, 128, 16))
+
+
 def test_merging_partial_lists_equals_one_list():
     rng = np.random.default_rng(3)
     xs, ys = rng.uniform(-5, 40, 900), rng.uniform(-5, 40, 900)
