@@ -6,6 +6,8 @@ in order for the whole flight or callsign, so a track of any length is spread ov
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,12 +18,20 @@ from radarlake.sources.points import GROUND_ALTITUDE, LINE_KEY
 ORDER = ["t", "src_file", "line_no"]
 # A callsign silent for longer than this starts a new leg.
 LEG_GAP = 600
+# Points put in order by one task, on average. They are held in memory for that.
+TASK_POINTS = 100_000
+
+
+def dealt_by(points: DataFrame, *keys: str) -> DataFrame:
+    """Points partitioned by keys into as many tasks as keep each at about TASK_POINTS, however many points there are."""
+    tasks = math.ceil(points.count() / TASK_POINTS)
+    return points.repartition(max(tasks, points.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def in_day_blocks(points: DataFrame, key: str) -> DataFrame:
     """Points without copies, partitioned by key and day of t. Copies share both, so one shuffle serves the removal of
     copies and the ordered work."""
-    days = points.withColumn("block", F.floor(F.col("t") / SECONDS_PER_DAY)).repartition(key, "block")
+    days = dealt_by(points.withColumn("block", F.floor(F.col("t") / SECONDS_PER_DAY)), key, "block")
     return days.dropDuplicates([key, "block", *LINE_KEY])
 
 
