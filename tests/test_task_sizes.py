@@ -27,3 +27,9 @@ def test_legs_are_cut_by_more_tasks_for_more_points(points):
     legs = flights.flight_legs(points)
     assert tasks(legs, "ac_id") == {40}
     assert {(row["leg"], row["n"]) for row in legs.collect()} == {(1, 100)}
+
+
+def test_tracks_are_measured_by_more_tasks_for_more_points(points):
+    lengths = flights.track_lengths(points)
+    assert tasks(lengths, "flt_key") == {40}
+    assert {row["n_points"] for row in lengths.collect()} == {100}
