@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from radarlake.operators.flights import ORDER
+from radarlake.operators.flights import ORDER, dealt_by
 
 # A circle is a turn of 360 degrees within 20 minutes. Courses are compared in tenths of a degree.
 CIRCLE = 3600
@@ -26,9 +26,8 @@ def full_circles(points: DataFrame, seconds: int = CIRCLE_SECONDS, block: int =
     if seconds > block:
         raise ValueError("a block must be at least as long as a circle may take")
     tenths = F.round(F.col("course") * 10).try_cast("bigint")
-    rows = (points.select("flt_key", *ORDER, tenths.alias("tenths"), own.alias("own"), F.explode(blocks).alias("block"))
-            .where(F.col("tenths").isNotNull()).repartition("flt_key", "block")
-            .dropDuplicates(["flt_key", "block", "src_file", "line_no"]))
+    rows = dealt_by(points.select("flt_key", *ORDER, tenths.alias("tenths"), own.alias("own"), F.explode(blocks).alias("block"))
+                    .where(F.col("tenths").isNotNull()), "flt_key", "block").dropDuplicates(["flt_key", "block", "src_file", "line_no"])
     track = Window.partitionBy("flt_key", "block").orderBy(*ORDER)
     turn = F.pmod(F.col("tenths") - F.lag("tenths").over(track) + CIRCLE // 2, F.lit(CIRCLE)) - CIRCLE // 2
     headed = (rows.withColumn("turn", F.coalesce(turn, F.lit(0)))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from radarlake.operators import flights
+from radarlake.operators import flights, turns
 
 
 @pytest.fixture
@@ -33,3 +33,11 @@ def test_tracks_are_measured_by_more_tasks_for_more_points(points):
     lengths = flights.track_lengths(points)
     assert tasks(lengths, "flt_key") == {40}
     assert {row["n_points"] for row in lengths.collect()} == {100}
+
+
+def test_circles_are_found_by_more_tasks_for_more_points(points):
+    circles = turns.full_circles(points)
+    # The end of an hour's points also belongs to the next hour.
+    assert min(tasks(circles, "flt_key")) >= 40
+    assert {row["direction"] for row in circles.collect()} == {"right"}
+    assert circles.count() == 20
