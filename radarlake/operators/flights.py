@@ -18,14 +18,14 @@ from radarlake.sources.points import GROUND_ALTITUDE, LINE_KEY
 ORDER = ["t", "src_file", "line_no"]
 # A callsign silent for longer than this starts a new leg.
 LEG_GAP = 600
-# Points put in order by one task, on average. They are held in memory for that.
+# Points or events put in order by one task, on average. They are held in memory for that.
 TASK_POINTS = 100_000
 
 
-def dealt_by(points: DataFrame, *keys: str) -> DataFrame:
-    """Points partitioned by keys into as many tasks as keep each at about TASK_POINTS, however many points there are."""
-    tasks = math.ceil(points.count() / TASK_POINTS)
-    return points.repartition(max(tasks, points.sparkSession.sparkContext.defaultParallelism), *keys)
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Points or events partitioned by keys into as many tasks as keep each at about TASK_POINTS, however many there are."""
+    tasks = math.ceil(rows.count() / TASK_POINTS)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
 def in_day_blocks(points: DataFrame, key: str) -> DataFrame:

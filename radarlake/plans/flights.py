@@ -12,7 +12,8 @@ from radarlake.operators import encounters, flights, forecasts, occupancy, turns
 from radarlake.operators.spatial import points_near_sites
 from radarlake.plans.tracks import flight_header_latest
 from radarlake.session import checkpoint_root
-from radarlake.sources.points import GROUND_ALTITUDE, LINE_KEY, TARGET_EVENT_TYPES, distinct_events, points_with_copies, typed_points
+from radarlake.sources.points import (GROUND_ALTITUDE, LINE_KEY, TARGET_EVENT_TYPES, distinct_events, points_with_copies,
+                                      typed_events, typed_points)
 from radarlake.sources.tables import read_table
 
 # Half side in degrees of the box in which a point occupies a fix, and radius within which a flight passes it.
@@ -50,7 +51,9 @@ def flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tracks = flights.track_lengths(_points(spark, data_dir, [], ["flt_key", "t", "lat", "lon", "alt"]))
     names = ["ac_id", "ac_type", "orig", "dest"]
     headers = flight_header_latest(spark, data_dir).select("flt_key", *[null_marker_to_null(n).alias(n) for n in names])
-    events = (distinct_events(read_table(spark, data_dir, "flight_events"), columns=[*LINE_KEY, "ev_type"], extra=["lKey"])
+    sent = typed_events(read_table(spark, data_dir, "flight_events"), ["lKey"]).select(*LINE_KEY, "ev_type", "lKey")
+    # Copies share lKey too, so the events of a flight and file can be counted where their copies are removed.
+    events = (flights.dealt_by(sent, "lKey", "src_file").dropDuplicates(["lKey", *LINE_KEY])
               .groupBy(flight_of_event()).agg(F.count("*").alias("n_events"),
                                               *[F.count_if(F.col("ev_type") == kind).alias(name) for kind, name in
                                                 zip(TARGET_EVENT_TYPES, ("n_loop", "n_goa"), strict=True)]))

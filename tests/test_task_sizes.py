@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from radarlake.operators import flights, turns
+from radarlake.plans.flights import flight_summary
 
 
 @pytest.fixture
@@ -35,6 +36,22 @@ def test_tracks_are_measured_by_more_tasks_for_more_points(points):
     assert {row["n_points"] for row in lengths.collect()} == {100}
 
 
+def test_events_are_counted_by_more_tasks_for_more_events(spark, points, tmp_path):
+    lines = points.select(F.col("flt_key").alias("fltKey"), F.col("ac_id").alias("acId"), "src_file", "line_no", "lat", "lon",
+                          "alt", F.col("t").cast("string").alias("recTime"))
+    lines.write.parquet(f"{tmp_path}/track_points.parquet")
+    lines.selectExpr("*", "'B738' AS acType", "'ATL' AS Orig", "'CLT' AS Dest").write.parquet(f"{tmp_path}/flight_headers.parquet")
+    # Made-up events, one per point, half of them loops. Each is sent twice.
+    events = lines.selectExpr(
+        "concat(fltKey, '-20250505') AS lKey", "acId AS AcId", "src_file", "line_no", "lat AS Lat", "lon AS Lon",
+        "if(line_no % 40 < 20, 'EV_LOOP', 'EV_TOC') AS EvType", "1.0D AS tEv", "0L AS tMidnightSecs")
+    events.union(events).write.parquet(f"{tmp_path}/flight_events.parquet")
+    summary = flight_summary(spark, str(tmp_path))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(lKey#\d+, src_file#\d+, (\d+)\), REPARTITION_BY_NUM", plan) == ["80"]
+    assert {(row["n_points"], row["n_events"], row["n_loop"], row["n_goa"]) for row in summary.collect()} == {(100, 100, 50, 0)}
+
+
 def test_circles_are_found_by_more_tasks_for_more_points(points):
     circles = turns.full_circles(points)
     # The end of an hour's points also belongs to the next hour.
